@@ -1,0 +1,41 @@
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def spark():
+    builder = (
+        SparkSession.builder.master("local[4]")
+        .appName("peerlytics-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+    )
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="peerlytics-tests-"))
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def tiny() -> str:
+    return f"{data_root()}/sf0.001"
