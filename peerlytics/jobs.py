@@ -12,8 +12,9 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peerlytics.plans import reports, state
+from peerlytics.plans import constraints, guards, reports, state
 from peerlytics.sources.tables import read_dataset, read_table
 
 # Default report parameters.
@@ -143,3 +144,56 @@ def early_arrivals(spark: SparkSession, data_dir: str, t: str = EARLY_TIME, n: i
 def birth_month_early_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = read_dataset(spark, data_dir)
     return reports.birth_month_early_share(ds.time_tracking, ds.peers)
+
+
+# --- constraint audits -------------------------------------------------------
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.null_violations(read_dataset(spark, data_dir))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.key_violations(read_dataset(spark, data_dir))
+
+
+def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.orphan_violations(read_dataset(spark, data_dir))
+
+
+def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.domain_violations(read_dataset(spark, data_dir))
+
+
+def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.dataset_audit(read_dataset(spark, data_dir))
+
+
+# --- rule audits over stored tables --------------------------------------------
+
+def audit_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return guards.audit_prerequisites(ds.checks, ds.tasks, ds.p2p, ds.verter)
+
+
+def audit_review_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.audit_event_sequences(read_table(spark, data_dir, "p2p"))
+
+
+def audit_grader_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.audit_event_sequences(read_table(spark, data_dir, "verter"))
+
+
+def audit_presence_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guards.audit_presence_sequences(read_table(spark, data_dir, "time_tracking"))
+
+
+def audit_xp(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return guards.audit_xp(ds.xp, ds.checks, ds.p2p, ds.verter, ds.tasks)
+
+
+def guard_xp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored XP row judged as a new award (seq = id)."""
+    ds = read_dataset(spark, data_dir)
+    candidates = ds.xp.distinct().withColumn("seq", F.col("id"))
+    return guards.guard_xp(candidates, ds.checks, ds.p2p, ds.verter, ds.tasks)

@@ -48,9 +48,9 @@ def carry(
     Rows are ordered by ``order`` (unique within a key).  Forward looks at
     earlier rows, ``backward=True`` at later ones; ``inclusive`` lets a row see
     its own value.  ``out`` is NULL when no such row exists.  Key columns must
-    not be NULL (encode a NULL key as a separate flag column first).
+    may be NULL; NULL keys form a group of their own.
     """
-    keys = list(keys)
+    df, keys, restore = _non_null_keys(df, list(keys))
     base = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long")).withColumn(
         _VALUE, value
     )
@@ -81,9 +81,51 @@ def carry(
         .select(*[F.col(f"__k{i}").alias(k) for i, k in enumerate(keys)], _BUCKET, _OUTER)
     )
     joined = inner.join(borders, on=[*keys, _BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce(F.col(_INNER), F.col(_OUTER))).drop(
+    result = joined.withColumn(out, F.coalesce(F.col(_INNER), F.col(_OUTER))).drop(
         _BUCKET, _VALUE, _INNER, _OUTER
     )
+    return restore(result)
+
+
+_FILLERS = {
+    "string": "",
+    "bigint": 0,
+    "int": 0,
+    "smallint": 0,
+    "tinyint": 0,
+    "boolean": False,
+    "double": 0.0,
+    "float": 0.0,
+}
+
+
+def _non_null_keys(df: DataFrame, keys: list[str]):
+    """Replace nullable keys by (is NULL, value or filler) pairs so that equi-joins match NULL keys.
+
+    Returns the widened frame, the key columns to use and a function that drops
+    the helper columns again.
+    """
+    nullable = {f.name: f for f in df.schema.fields if f.name in keys and f.nullable}
+    if not nullable:
+        return df, keys, lambda result: result
+    used: list[str] = []
+    helpers: list[str] = []
+    for k in keys:
+        if k not in nullable:
+            used.append(k)
+            continue
+        dtype = nullable[k].dataType.simpleString()
+        if dtype == "date":
+            filler = F.date_from_unix_date(F.lit(0))
+        elif dtype in _FILLERS:
+            filler = F.lit(_FILLERS[dtype]).cast(dtype)
+        else:
+            raise TypeError(f"unsupported nullable key type {dtype} for {k}")
+        flag, value = f"__null_{k}", f"__key_{k}"
+        df = df.withColumn(flag, F.col(k).isNull()).withColumn(value, F.coalesce(F.col(k), filler))
+        used += [flag, value]
+        helpers += [flag, value]
+    return df, used, lambda result: result.drop(*helpers)
 
 
 def previous(
