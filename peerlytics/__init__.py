@@ -7,6 +7,14 @@ DataFrames to a lazy DataFrame, so Catalyst plans each one as a whole and the
 work runs on the executors.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from peerlytics.schema import SCHEMAS, STATES, TABLES
 
+# The few functions that run in Python workers (grouped replays and streaming
+# state) are shipped with their code, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["SCHEMAS", "STATES", "TABLES"]

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlytics.plans import constraints, guards, reports, state
+from peerlytics.plans import constraints, guards, reports, state, writes
+from peerlytics.session import new_run_folder
+from peerlytics.sources.store import AppendLog
 from peerlytics.sources.tables import read_dataset, read_table
 
 # Default report parameters.
@@ -197,3 +199,48 @@ def guard_xp(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = read_dataset(spark, data_dir)
     candidates = ds.xp.distinct().withColumn("seq", F.col("id"))
     return guards.guard_xp(candidates, ds.checks, ds.p2p, ds.verter, ds.tasks)
+
+
+# --- write jobs ----------------------------------------------------------------
+
+AS_OF = dt.date(2025, 9, 1)
+DAY_OF_COMMANDS = AS_OF
+
+
+def _log(spark: SparkSession, data_dir: str, job: str, output_root: str | None) -> AppendLog:
+    return AppendLog(spark, output_root or new_run_folder(spark, job), read_dataset(spark, data_dir))
+
+
+def derive_transfers(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Derive ledger rows from review starts and append them to the ledger with new ids."""
+    return writes.apply_transfers(_log(spark, data_dir, "derive_transfers", output_root), batch_id=1)
+
+
+def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return writes.ledger_drift(ds.transferred_points, ds.p2p, ds.checks)
+
+
+def award_xp(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Apply the stored award requests; accepted awards are appended to xp."""
+    log = _log(spark, data_dir, "award_xp", output_root)
+    return writes.apply_awards(log, read_table(spark, data_dir, "xp_awards"), batch_id=1)
+
+
+def register_reviews(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """Apply the day's review commands; attempts, review events and ledger rows are appended."""
+    log = _log(spark, data_dir, "register_reviews", output_root)
+    return writes.apply_review_commands(log, read_table(spark, data_dir, "review_commands"), as_of, batch_id=1)
+
+
+def streak_scenario(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, n: int = STREAK_N, output_root: str | None = None
+) -> DataFrame:
+    """Register review commands, then apply award requests, then report streak days on the result."""
+    log = _log(spark, data_dir, "streak_scenario", output_root)
+    writes.apply_review_commands(log, read_table(spark, data_dir, "review_commands"), as_of, batch_id=1)
+    writes.apply_awards(log, read_table(spark, data_dir, "xp_awards"), batch_id=2)
+    after = log.current()
+    return reports.streak_days(after.checks, after.p2p, after.xp, after.tasks, n)
