@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from peerlytics.plans import constraints, guards, reports, state, writes
 from peerlytics.session import new_run_folder
+from peerlytics.sources import csv
 from peerlytics.sources.store import AppendLog
 from peerlytics.sources.tables import read_dataset, read_table
 
@@ -244,3 +245,20 @@ def streak_scenario(
     writes.apply_awards(log, read_table(spark, data_dir, "xp_awards"), batch_id=2)
     after = log.current()
     return reports.streak_days(after.checks, after.p2p, after.xp, after.tasks, n)
+
+
+# --- CSV exchange ----------------------------------------------------------------
+
+def export_csv(
+    spark: SparkSession, data_dir: str, table: str = "p2p", folder: str | None = None, sep: str = ","
+) -> DataFrame:
+    """Export one table as CSV parts and return the rows read back by the CSV loader."""
+    folder = folder or f"{new_run_folder(spark, 'export_csv')}/{table}"
+    csv.export_csv(read_table(spark, data_dir, table), folder, sep)
+    return csv.load_csv(spark, folder, table, sep, multiline=True)
+
+
+def export_dataset(spark: SparkSession, data_dir: str, root: str | None = None, sep: str = ",") -> DataFrame:
+    """Export all ten tables as CSV folders under ``root``; one row per table with its row count."""
+    root = root or new_run_folder(spark, "export_dataset")
+    return csv.export_dataset(read_dataset(spark, data_dir), root, sep)

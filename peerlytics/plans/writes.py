@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from peerlytics.functions.columns import is_label, moment, time_of_day
 from peerlytics.operators.ids import assign_ids
 from peerlytics.operators.latest import latest_by
-from peerlytics.plans.guards import guard_presence_sequence, guard_xp
+from peerlytics.plans.guards import guard_prerequisite, guard_presence_sequence, guard_xp
 from peerlytics.plans.state import latest_attempt, task_completion
 from peerlytics.schema import ENTRY, EXIT, START, STATES, SUCCESS
 from peerlytics.sources.store import AppendLog
@@ -353,3 +353,38 @@ def apply_review_commands(log: AppendLog, commands: DataFrame, as_of: dt.date, b
     return log.write_result(
         "review_decisions", resolved.select("seq", "accepted", "check_id", "reason"), batch_id
     )
+
+
+# --- new attempts -------------------------------------------------------------------
+
+class ConstraintViolation(ValueError):
+    """A batch broke a declared constraint; nothing of it was written."""
+
+
+def apply_attempts(log: AppendLog, batch: DataFrame, batch_id: int | str) -> DataFrame:
+    """Append new attempts (seq, peer, task, date) through the prerequisite rule and the constraints.
+
+    Guard rejects are skipped.  If an accepted row lacks a value or names a
+    peer or task that does not exist, the whole batch fails with
+    :class:`ConstraintViolation` and nothing is written.  Otherwise accepted
+    rows get ids above the stored ones in seq order.  Returns the table after
+    the append.
+    """
+    current = log.current(before=batch_id)
+    judged = log.write_result(
+        "attempt_decisions",
+        guard_prerequisite(batch, current.checks, current.tasks, current.p2p, current.verter),
+        batch_id,
+    )
+    accepted = batch.join(judged.where(F.col("accepted")).select("seq"), "seq", "left_semi")
+    peers = current.peers.select(F.col("nickname").alias("peer"))
+    titles = current.tasks.select(F.col("title").alias("task"))
+    broken = (
+        accepted.where(F.col("peer").isNull() | F.col("task").isNull() | F.col("date").isNull())
+        .unionByName(accepted.join(peers, "peer", "left_anti"))
+        .unionByName(accepted.join(titles, "task", "left_anti"))
+    )
+    if not broken.isEmpty():
+        raise ConstraintViolation("accepted attempts break a NOT NULL or reference constraint; batch not written")
+    log.append("checks", assign_ids(accepted, "seq", F.max("id"), current.checks), batch_id)
+    return log.table("checks")
