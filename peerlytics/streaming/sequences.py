@@ -1,0 +1,138 @@
+"""Streaming rule checks that keep one small state per key.
+
+Each key's rows arrive in id order, in any split into micro-batches.  The
+state holds the last id processed for the key (so exact repeats, which share
+an id, are skipped even when the copy arrives in a later micro-batch) and the
+minimal facts the rule needs.  Within a micro-batch a key's rows are sorted
+by id before they are judged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from peerlytics.functions.columns import moment_us
+from peerlytics.schema import START, STATES
+
+REVIEW_OUT = "id long, check_id long, state string, accepted boolean"
+# Last id seen, time of the current event, whether the current event is Start, whether one exists.
+REVIEW_STATE = "last_id long, cur_time timestamp_ntz, cur_start boolean, has_current boolean"
+
+PRESENCE_OUT = "id long, peer string, state int, accepted boolean"
+PRESENCE_STATE = "last_id long, prev_state int, has_prev boolean"
+
+
+def _alternation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        last_id, cur_time, cur_start, has_current = state.get
+        cur_time = pd.Timestamp(cur_time) if has_current and cur_time is not None else None
+    else:
+        last_id, cur_time, cur_start, has_current = None, None, False, False
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    out = []
+    for row in rows.itertuples(index=False):
+        rid = int(row.id)
+        if last_id is not None and rid <= last_id:
+            continue
+        last_id = rid
+        valid = row.state in STATES
+        is_start = row.state == START
+        accepted = bool(valid and is_start != cur_start)
+        if accepted:
+            t = pd.Timestamp(row.time)
+            if cur_time is None or t >= cur_time:
+                cur_time, cur_start, has_current = t, is_start, True
+        out.append((rid, int(row.check_id), row.state, accepted))
+    state.update((last_id, cur_time.to_pydatetime() if cur_time is not None else None, cur_start, has_current))
+    yield pd.DataFrame(out, columns=["id", "check_id", "state", "accepted"])
+
+
+def alternation_guard(events: DataFrame) -> DataFrame:
+    """Judge review or grader events (id, check_id, state, time) as they arrive."""
+    return events.select("id", "check_id", "state", "time").groupBy("check_id").applyInPandasWithState(
+        _alternation, REVIEW_OUT, REVIEW_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _presence(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        last_id, prev_state, has_prev = state.get
+    else:
+        last_id, prev_state, has_prev = None, None, False
+    out = []
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    for row in rows.itertuples(index=False):
+        rid = int(row.id)
+        if last_id is not None and rid <= last_id:
+            continue
+        last_id = rid
+        value = None if pd.isna(row.state) else int(row.state)
+        accepted = value is not None and (not has_prev or value != prev_state)
+        if accepted:
+            prev_state, has_prev = value, True
+        out.append((rid, row.peer, value, accepted))
+    state.update((last_id, prev_state, has_prev))
+    yield pd.DataFrame(out, columns=["id", "peer", "state", "accepted"]).astype({"state": "Int64"})
+
+
+def presence_guard(events: DataFrame) -> DataFrame:
+    """Judge turnstile events (id, peer, state) as they arrive."""
+    return events.select("id", "peer", "state").groupBy("peer").applyInPandasWithState(
+        _presence, PRESENCE_OUT, PRESENCE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+VISIT_OUT = "kind string, id long, peer string, date date, time string, exit_id long, duration_us long"
+# Last id seen and the entries still waiting for an exit: id, moment in microseconds, day.
+VISIT_STATE = "last_id long, open_ids array<long>, open_at array<long>, open_days array<date>"
+
+
+def _visits(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        last_id, open_ids, open_at, open_days = state.get
+        open_ids, open_at, open_days = list(open_ids or []), list(open_at or []), list(open_days or [])
+    else:
+        last_id, open_ids, open_at, open_days = None, [], [], []
+    out = []
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    for row in rows.itertuples(index=False):
+        rid = int(row.id)
+        if last_id is not None and rid <= last_id:
+            continue
+        last_id = rid
+        if pd.isna(row.state):
+            continue
+        at = int(row.at_us)
+        if int(row.state) == 1:
+            open_ids.append(rid)
+            open_at.append(at)
+            open_days.append(row.date)
+            out.append(("entry", rid, row.peer, row.date, row.time, None, None))
+        elif int(row.state) == 2:
+            for eid, eat, eday in zip(open_ids, open_at, open_days):
+                out.append(("exit", eid, row.peer, eday, None, rid, at - eat))
+            open_ids, open_at, open_days = [], [], []
+    state.update((last_id, open_ids, open_at, open_days))
+    yield pd.DataFrame(out, columns=["kind", "id", "peer", "date", "time", "exit_id", "duration_us"]).astype(
+        {"exit_id": "Int64", "duration_us": "Int64"}
+    )
+
+
+def visit_events(events: DataFrame) -> DataFrame:
+    """Turnstile rows (id, peer, date, time, state) to 'entry' and 'exit' records.
+
+    An 'entry' record is appended when an entry arrives; an 'exit' record
+    (entry id, entry day, exit id, duration) for every open entry when the
+    peer's next exit arrives.  The visits are the entries left-joined with their exit records.
+    """
+    return (
+        events.select("id", "peer", "date", "time", "state")
+        .withColumn("at_us", moment_us(F.col("date"), F.col("time")))
+        .groupBy("peer")
+        .applyInPandasWithState(_visits, VISIT_OUT, VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
