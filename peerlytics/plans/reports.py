@@ -120,7 +120,9 @@ def block_overlap(peers: DataFrame, checks: DataFrame, block1: str, block2: str)
 def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """block_overlap for every ordered pair of listed blocks, equal pairs included.
 
-    One scan of the attempts and one global aggregate serve all pairs.
+    One pass over the attempts gives each peer a bit mask of the blocks it
+    started; peers are then counted per mask (at most one row per distinct
+    mask), and only that small table is expanded to the pair grid.
     """
     unique = list(dict.fromkeys(blocks))
     if not unique:
@@ -131,26 +133,43 @@ def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[st
         )
     flags = _roster_flags(peers, checks, unique)
     k = len(unique)
-    s = [F.col(f"s{i}") for i in range(k)]
-    counts = [F.count(F.lit(1)).alias("n")]
-    counts += [F.count_if(s[i]).alias(f"c{i}") for i in range(k)]
-    counts += [F.count_if(s[i] & s[j]).alias(f"b{i}_{j}") for i in range(k) for j in range(k)]
-    counts += [F.count_if(~s[i] & ~s[j]).alias(f"z{i}_{j}") for i in range(k) for j in range(k)]
-    totals = flags.agg(*counts)
-    n = F.col("n")
-    rows = [
+    mask = reduce(
+        lambda a, b: a + b,
+        [F.when(F.col(f"s{i}"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(k)],
+    )
+    per_mask = flags.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"))
+    has = [(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0).cast("long") for i in range(k)]
+    grid = [
         F.struct(
             F.lit(unique[i]).alias("block1"),
             F.lit(unique[j]).alias("block2"),
-            truncated_percent(F.col(f"c{i}"), n).alias("started_block1"),
-            truncated_percent(F.col(f"c{j}"), n).alias("started_block2"),
-            truncated_percent(F.col(f"b{i}_{j}"), n).alias("started_both_blocks"),
-            truncated_percent(F.col(f"z{i}_{j}"), n).alias("didnt_start_any_block"),
+            has[i].alias("a"),
+            has[j].alias("b"),
         )
         for i in range(k)
         for j in range(k)
     ]
-    return totals.select(F.inline(F.array(*rows)))
+    pairs = per_mask.select("n", F.inline(F.array(*grid)))
+    n, a, b = F.col("n"), F.col("a"), F.col("b")
+    totals = pairs.groupBy("block1", "block2").agg(
+        F.sum(n).alias("total"),
+        F.sum(n * a).alias("c1"),
+        F.sum(n * b).alias("c2"),
+        F.sum(n * a * b).alias("both"),
+        F.sum(n * (1 - a) * (1 - b)).alias("none"),
+    )
+    # The grid of requested pairs keeps every pair, with NULL percentages when no peer exists.
+    requested = checks.sparkSession.createDataFrame(
+        [(x, y) for x in unique for y in unique], "block1 string, block2 string"
+    )
+    return requested.join(totals, ["block1", "block2"], "left").select(
+        "block1",
+        "block2",
+        truncated_percent(F.col("c1"), F.col("total")).alias("started_block1"),
+        truncated_percent(F.col("c2"), F.col("total")).alias("started_block2"),
+        truncated_percent(F.col("both"), F.col("total")).alias("started_both_blocks"),
+        truncated_percent(F.col("none"), F.col("total")).alias("didnt_start_any_block"),
+    )
 
 
 def completed_two_not_third(
