@@ -221,69 +221,87 @@ def peer_task_state(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> Dat
 
 
 def _replay_commands(commands: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-    """Apply one checkee's commands in seq order against that peer's task states.
+    """Apply the commands of a group of checkees in seq order against their task states.
 
-    Order keys compare stored rows (0, id) below new rows (1, seq), because new
-    ids are numbered above the stored ones in seq order.
+    Commands of different checkees never read each other's state, so one call
+    can replay many checkees: state is keyed by (checkee, task).  Order keys
+    compare stored rows (0, id) below new rows (1, seq), because new ids are
+    numbered above the stored ones in seq order.  Works on plain Python lists.
     """
     latest = {}
-    for row in states.itertuples(index=False):
+    st = {c: states[c].tolist() for c in states.columns}
+    for peer, task, check_id, date, rev_time, rev_id, rev_state, grader_state in zip(
+        st["peer"], st["task"], st["check_id"], st["date"], st["rev_time"], st["rev_id"], st["rev_state"], st["grader_state"]
+    ):
         review = None
-        if row.rev_state is not None and not pd.isna(row.rev_state):
-            review = (pd.Timestamp(row.rev_time), (0, int(row.rev_id)), row.rev_state)
-        grader = None if row.grader_state is None or pd.isna(row.grader_state) else row.grader_state
-        latest[row.task] = {
-            "date": pd.Timestamp(row.date), "order": (0, int(row.check_id)),
-            "stored": int(row.check_id), "created_by": None, "review": review, "grader": grader,
+        if isinstance(rev_state, str):
+            review = (pd.Timestamp(rev_time), (0, int(rev_id)), rev_state)
+        latest[(peer, task)] = {
+            "date": pd.Timestamp(date), "order": (0, int(check_id)), "stored": int(check_id),
+            "created_by": None, "review": review, "grader": grader_state if isinstance(grader_state, str) else None,
         }
 
-    def completed(task) -> bool:
-        s = latest.get(task)
+    def completed(key) -> bool:
+        s = latest.get(key)
         return bool(s and s["review"] and s["review"][2] == SUCCESS and s["grader"] in (None, SUCCESS))
 
-    out = []
-    for cmd in commands.sort_values("seq").itertuples(index=False):
-        seq, at = int(cmd.seq), pd.Timestamp(cmd.at)
-        decision = dict(
-            seq=seq, checkee=cmd.checkee, checker=cmd.checker, task=cmd.task, state=cmd.state, at=at,
-            accepted=False, reason=None, stored_check=None, created_by=None,
-        )
-        if cmd.state not in STATES:
-            decision["reason"] = "state is not one of Start, Success, Failure"
-        elif cmd.state == START:
-            parent = cmd.parent_task if isinstance(cmd.parent_task, str) else None
-            if parent is not None and not completed(parent):
-                decision["reason"] = f"prerequisite {parent} is not completed"
+    cmd = {c: commands[c].tolist() for c in commands.columns}
+    order = sorted(range(len(cmd["seq"])), key=cmd["seq"].__getitem__)
+    columns = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
+    out = {c: [] for c in columns}
+    for i in order:
+        seq, task, label, at = int(cmd["seq"][i]), cmd["task"][i], cmd["state"][i], pd.Timestamp(cmd["at"][i])
+        checkee = cmd["checkee"][i]
+        accepted, reason, stored_check, created_by = False, None, None, None
+        if label not in STATES:
+            reason = "state is not one of Start, Success, Failure"
+        elif label == START:
+            parent = cmd["parent_task"][i]
+            if isinstance(parent, str) and not completed((checkee, parent)):
+                reason = f"prerequisite {parent} is not completed"
             else:
-                decision.update(accepted=True, created_by=seq)
-                mine = {"date": pd.Timestamp(cmd.as_of), "order": (1, seq), "stored": None, "created_by": seq,
-                        "review": (at, (1, seq), START), "grader": None}
-                old = latest.get(cmd.task)
+                accepted, created_by = True, seq
+                mine = {"date": pd.Timestamp(cmd["as_of"][i]), "order": (1, seq), "stored": None,
+                        "created_by": seq, "review": (at, (1, seq), START), "grader": None}
+                old = latest.get((checkee, task))
                 if old is None or (mine["date"], mine["order"]) > (old["date"], old["order"]):
-                    latest[cmd.task] = mine
+                    latest[(checkee, task)] = mine
         else:
-            target = latest.get(cmd.task)
+            target = latest.get((checkee, task))
             if target is None:
-                decision["reason"] = "no attempt of the peer at the task"
+                reason = "no attempt of the peer at the task"
             elif target["review"] is None or target["review"][2] != START:
-                decision["reason"] = "the latest attempt has no open Start"
+                reason = "the latest attempt has no open Start"
             else:
-                decision.update(accepted=True, stored_check=target["stored"], created_by=target["created_by"])
-                event = (at, (1, seq), cmd.state)
-                if event[:2] > target["review"][:2]:
-                    target["review"] = event
-        out.append(decision)
-    return pd.DataFrame(out, columns=[c.split()[0] for c in REPLAY_SCHEMA.split(", ")])
+                accepted, stored_check, created_by = True, target["stored"], target["created_by"]
+                if (at, (1, seq)) > target["review"][:2]:
+                    target["review"] = (at, (1, seq), label)
+        for c, v in zip(
+            columns,
+            (seq, checkee, cmd["checker"][i], task, label, at, accepted, reason, stored_check, created_by),
+        ):
+            out[c].append(v)
+    # Nullable ids stay Python objects so that Arrow maps None to NULL without a float detour.
+    return pd.DataFrame({c: pd.Series(v, dtype=object) if c in ("stored_check", "created_by") else v for c, v in out.items()})
 
 
 def review_command_replay(
-    commands: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame, tasks: DataFrame, as_of: dt.date
+    commands: DataFrame,
+    checks: DataFrame,
+    p2p: DataFrame,
+    verter: DataFrame,
+    tasks: DataFrame,
+    as_of: dt.date,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Decide every review command (seq, checkee, checker, task, state, time) in seq order.
 
     All state a command reads belongs to its checkee (attempts, their review and
     grader events), so commands are grouped by checkee and replayed together
-    with that peer's task states; different checkees run in parallel.
+    with that peer's task states; different checkees run in parallel.  Groups
+    are hash buckets of checkees (``buckets``, by default four per shuffle
+    partition), so each Python call replays many checkees and the per-call cost
+    is paid per bucket, not per peer.
     """
     parents = tasks.select(F.col("title").alias("task"), "parent_task")
     cmds = (
@@ -297,9 +315,16 @@ def review_command_replay(
     states = peer_task_state(relevant, p2p, verter).select(
         "peer", "task", "check_id", "date", "rev_time", "rev_id", "rev_state", "grader_state"
     )
+    if buckets is None:
+        buckets = 4 * int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def bucket(name: str):
+        return F.pmod(F.hash(F.col(name)), F.lit(buckets))
+
     return (
-        cmds.groupBy("checkee")
-        .cogroup(states.groupBy("peer"))
+        cmds.withColumn("__bucket", bucket("checkee"))
+        .groupBy("__bucket")
+        .cogroup(states.withColumn("__bucket", bucket("peer")).groupBy("__bucket"))
         .applyInPandas(_replay_commands, REPLAY_SCHEMA)
     )
 

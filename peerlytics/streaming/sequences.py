@@ -27,29 +27,44 @@ PRESENCE_OUT = "id long, peer string, state int, accepted boolean"
 PRESENCE_STATE = "last_id long, prev_state int, has_prev boolean"
 
 
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's rows of one micro-batch in id order (usually a single small chunk)."""
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    ids = rows["id"].to_numpy()
+    if len(ids) > 1 and (ids[1:] < ids[:-1]).any():
+        rows = rows.sort_values("id", kind="stable")
+    return rows
+
+
 def _alternation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         last_id, cur_time, cur_start, has_current = state.get
         cur_time = pd.Timestamp(cur_time) if has_current and cur_time is not None else None
     else:
         last_id, cur_time, cur_start, has_current = None, None, False, False
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    out = []
-    for row in rows.itertuples(index=False):
-        rid = int(row.id)
+    rows = _rows(batches)
+    ids = rows["id"].to_numpy()
+    states = rows["state"].to_numpy(dtype=object)
+    times = rows["time"].to_numpy()
+    out_ids, out_states, out_ok = [], [], []
+    for rid, label, t in zip(ids.tolist(), states, times):
         if last_id is not None and rid <= last_id:
             continue
         last_id = rid
-        valid = row.state in STATES
-        is_start = row.state == START
-        accepted = bool(valid and is_start != cur_start)
+        is_start = label == START
+        accepted = label in STATES and is_start != cur_start
         if accepted:
-            t = pd.Timestamp(row.time)
+            t = pd.Timestamp(t)
             if cur_time is None or t >= cur_time:
                 cur_time, cur_start, has_current = t, is_start, True
-        out.append((rid, int(row.check_id), row.state, accepted))
+        out_ids.append(rid)
+        out_states.append(label)
+        out_ok.append(bool(accepted))
     state.update((last_id, cur_time.to_pydatetime() if cur_time is not None else None, cur_start, has_current))
-    yield pd.DataFrame(out, columns=["id", "check_id", "state", "accepted"])
+    yield pd.DataFrame(
+        {"id": out_ids, "check_id": [key[0]] * len(out_ids), "state": out_states, "accepted": out_ok}
+    )
 
 
 def alternation_guard(events: DataFrame) -> DataFrame:
@@ -64,20 +79,23 @@ def _presence(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         last_id, prev_state, has_prev = state.get
     else:
         last_id, prev_state, has_prev = None, None, False
-    out = []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    for row in rows.itertuples(index=False):
-        rid = int(row.id)
+    rows = _rows(batches)
+    values = rows["state"].astype("Int64").to_numpy(dtype=object, na_value=None)
+    out_ids, out_states, out_ok = [], [], []
+    for rid, value in zip(rows["id"].to_numpy().tolist(), values):
         if last_id is not None and rid <= last_id:
             continue
         last_id = rid
-        value = None if pd.isna(row.state) else int(row.state)
         accepted = value is not None and (not has_prev or value != prev_state)
         if accepted:
-            prev_state, has_prev = value, True
-        out.append((rid, row.peer, value, accepted))
+            prev_state, has_prev = int(value), True
+        out_ids.append(rid)
+        out_states.append(value)
+        out_ok.append(bool(accepted))
     state.update((last_id, prev_state, has_prev))
-    yield pd.DataFrame(out, columns=["id", "peer", "state", "accepted"]).astype({"state": "Int64"})
+    yield pd.DataFrame(
+        {"id": out_ids, "peer": [key[0]] * len(out_ids), "state": pd.Series(out_states, dtype=object), "accepted": out_ok}
+    )
 
 
 def presence_guard(events: DataFrame) -> DataFrame:
@@ -99,7 +117,7 @@ def _visits(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     else:
         last_id, open_ids, open_at, open_days = None, [], [], []
     out = []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    rows = _rows(batches)
     for row in rows.itertuples(index=False):
         rid = int(row.id)
         if last_id is not None and rid <= last_id:

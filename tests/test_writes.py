@@ -63,7 +63,10 @@ def test_award_batch_rerun_is_idempotent(spark, tiny):
 def _model_register(folder, as_of):
     """A direct sequential model of review commands, recomputing every lookup naively."""
     con = duckdb.connect()
-    q = lambda sql: con.execute(sql).fetchall()
+
+    def q(sql):
+        return con.execute(sql).fetchall()
+
     checks = [dict(id=r[0], peer=r[1], task=r[2], date=r[3]) for r in q(f"SELECT DISTINCT * FROM '{folder}/checks.parquet'")]
     p2p = [dict(id=r[0], check_id=r[1], state=r[3], time=r[4]) for r in q(f"SELECT DISTINCT * FROM '{folder}/p2p.parquet'")]
     verter = [dict(id=r[0], check_id=r[1], state=r[2], time=r[3]) for r in q(f"SELECT DISTINCT * FROM '{folder}/verter.parquet'")]
