@@ -21,7 +21,8 @@ from peerlytics.schema import START, STATES
 
 REVIEW_OUT = "id long, check_id long, state string, accepted boolean"
 # Last id seen, time of the current event, whether the current event is Start, whether one exists.
-REVIEW_STATE = "last_id long, cur_time timestamp_ntz, cur_start boolean, has_current boolean"
+# Last id seen, time of the current event (microseconds), whether it is a Start, whether one exists.
+REVIEW_STATE = "last_id long, cur_us long, cur_start boolean, has_current boolean"
 
 PRESENCE_OUT = "id long, peer string, state int, accepted boolean"
 PRESENCE_STATE = "last_id long, prev_state int, has_prev boolean"
@@ -39,31 +40,28 @@ def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 def _alternation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        last_id, cur_time, cur_start, has_current = state.get
-        cur_time = pd.Timestamp(cur_time) if has_current and cur_time is not None else None
+        last_id, cur_us, cur_start, has_current = state.get
     else:
-        last_id, cur_time, cur_start, has_current = None, None, False, False
+        last_id, cur_us, cur_start, has_current = None, None, False, False
     rows = _rows(batches)
-    ids = rows["id"].to_numpy()
-    states = rows["state"].to_numpy(dtype=object)
-    times = rows["time"].to_numpy()
-    out_ids, out_states, out_ok = [], [], []
-    for rid, label, t in zip(ids.tolist(), states, times):
+    ids = rows["id"].to_numpy().tolist()
+    labels = rows["state"].tolist()
+    micros = (rows["time"].to_numpy().astype("datetime64[us]").astype("int64")).tolist()
+    out_ids, out_labels, out_ok = [], [], []
+    for rid, label, at in zip(ids, labels, micros):
         if last_id is not None and rid <= last_id:
             continue
         last_id = rid
         is_start = label == START
         accepted = label in STATES and is_start != cur_start
-        if accepted:
-            t = pd.Timestamp(t)
-            if cur_time is None or t >= cur_time:
-                cur_time, cur_start, has_current = t, is_start, True
+        if accepted and (cur_us is None or at >= cur_us):
+            cur_us, cur_start, has_current = at, is_start, True
         out_ids.append(rid)
-        out_states.append(label)
+        out_labels.append(label)
         out_ok.append(bool(accepted))
-    state.update((last_id, cur_time.to_pydatetime() if cur_time is not None else None, cur_start, has_current))
+    state.update((last_id, cur_us, cur_start, has_current))
     yield pd.DataFrame(
-        {"id": out_ids, "check_id": [key[0]] * len(out_ids), "state": out_states, "accepted": out_ok}
+        {"id": out_ids, "check_id": [key[0]] * len(out_ids), "state": out_labels, "accepted": out_ok}
     )
 
 
