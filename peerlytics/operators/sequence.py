@@ -161,10 +161,50 @@ def run_starts(
     ``keys``) whose ``value`` is equal, NULL counting as equal to NULL.  Grouping
     by (keys, value, out) then gives one group per run, so run lengths become a
     plain aggregate with map-side combine.
+
+    One window pass per (key, order range) finds runs inside each range; a pass
+    over one summary row per range stitches runs that cross range borders (a
+    run may span many ranges).
     """
-    prev = "__run_prev"
-    marked = previous(df, keys, order, F.col(value), prev, width=width)
-    starts_run = F.col(prev).isNull() | ~F.col(f"{prev}.v").eqNullSafe(F.col(value))
-    return carry(
-        marked, keys, order, F.when(starts_run, F.col(order)), out, inclusive=True, width=width
-    ).drop(prev)
+    df, keys, restore = _non_null_keys(df, list(keys))
+    base = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(order))
+    prev = F.lag(F.struct(F.col(value).alias("v")), 1).over(within)
+    marked = base.withColumn("__boundary", prev.isNull() | ~prev["v"].eqNullSafe(F.col(value)))
+    marked = marked.withColumn(
+        "__inner",
+        F.max(F.when(F.col("__boundary"), F.col(order))).over(
+            within.rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    ranges = marked.groupBy(*keys, _BUCKET).agg(
+        F.min(order).alias("__first_o"),
+        F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__first"),
+        F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__last"),
+        F.count_if("__boundary").alias("__runs"),
+        F.max(F.when(F.col("__boundary"), F.col(order))).alias("__last_start"),
+    )
+    across = Window.partitionBy(*keys).orderBy(_BUCKET)
+    before = F.lag("__last", 1).over(across)
+    ranges = ranges.withColumn(
+        "__cont", before.isNotNull() & before["v"].eqNullSafe(F.col("__first.v"))
+    )
+    # Where the last run of a range starts, if the range decides it itself;
+    # NULL for a single-run range that continues the previous one.
+    anchor = F.when(F.col("__runs") > 1, F.col("__last_start")).when(~F.col("__cont"), F.col("__first_o"))
+    ranges = ranges.withColumn("__anchor", anchor).withColumn(
+        "__inherited",
+        F.last("__anchor", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    ranges = ranges.select(
+        *keys,
+        _BUCKET,
+        "__first_o",
+        F.when(F.col("__cont"), F.col("__inherited")).otherwise(F.col("__first_o")).alias("__first_run_start"),
+    )
+    joined = marked.join(ranges, on=[*keys, _BUCKET], how="inner")
+    result = joined.withColumn(
+        out,
+        F.when(F.col("__inner") == F.col("__first_o"), F.col("__first_run_start")).otherwise(F.col("__inner")),
+    ).drop(_BUCKET, "__boundary", "__inner", "__first_o", "__first_run_start")
+    return restore(result)

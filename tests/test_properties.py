@@ -92,3 +92,28 @@ def test_presence_guard_equals_sequential_model(spark, moves, cut, width):
     cand_df = spark.createDataFrame(candidates, "seq long, peer string, state int")
     got = {r.seq: r.accepted for r in guards.guard_presence_sequence(cand_df, stored_df, width).collect()}
     assert got == _presence_model(stored, candidates)
+
+
+def _runs_model(rows):
+    starts, prev = {}, {}
+    for key, o, v in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        if key in prev and prev[key][1] == v:
+            starts[o] = starts[prev[key][0]]
+        else:
+            starts[o] = o
+        prev[key] = (o, v)
+    return starts
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([True, False, None])), min_size=1, max_size=60),
+    st.sampled_from([1, 2, 3, 7, 1 << 20]),
+)
+def test_run_starts_equal_a_direct_model(spark, values, width):
+    from peerlytics.operators.sequence import run_starts
+
+    rows = [(k, i * 3, v) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "k string, o long, v boolean")
+    got = {r.o: r.s for r in run_starts(df, ["k"], "o", "v", "s", width=width).collect()}
+    assert got == _runs_model(rows)
