@@ -1,4 +1,4 @@
-"""Streaming derived state: ledger rows, balances, review status, completion, visits and ingest.
+"""Streaming derived state: ledger rows, balances, review status, completion, visit records and ingest.
 
 Aggregations run in update mode and each micro-batch's changed rows are merged
 into a keyed state table (only the hash buckets holding changed keys are
@@ -19,8 +19,7 @@ from peerlytics.plans.state import completion_flag
 from peerlytics.plans.writes import apply_review_commands
 from peerlytics.schema import START
 from peerlytics.sources.store import AppendLog
-from peerlytics.streaming.runner import for_each_batch, to_parquet
-from peerlytics.streaming.sequences import visit_events
+from peerlytics.streaming.runner import for_each_batch
 
 
 # --- ledger -------------------------------------------------------------------------
@@ -142,11 +141,6 @@ def completion_of(checks: DataFrame, table: KeyedStateTable) -> DataFrame:
 
 # --- visits and long stays ---------------------------------------------------------------
 
-def start_visit_records(tt_stream: DataFrame, path: str, checkpoint: str):
-    """Append entry and exit records of visits as turnstile events arrive."""
-    return to_parquet(visit_events(tt_stream), path, checkpoint)
-
-
 def visits_from_records(records: DataFrame) -> DataFrame:
     """Visits (id, peer, date, time, exit_id, duration_us): entries with their exit, NULL while open."""
     entries = records.where(F.col("kind") == "entry").select("id", "peer", "date", "time")
@@ -154,9 +148,8 @@ def visits_from_records(records: DataFrame) -> DataFrame:
     return entries.join(exits, "id", "left")
 
 
-def long_stays(tt_stream: DataFrame) -> DataFrame:
-    """(day, peer, id) of stays longer than 24 hours, appended when their exit arrives."""
-    records = visit_events(tt_stream)
+def long_stays_from_records(records: DataFrame) -> DataFrame:
+    """(day, peer, id) of closed stays longer than 24 hours, from entry and exit records."""
     closed = records.where((F.col("kind") == "exit") & (F.col("duration_us") > F.lit(DAY_US)))
     return closed.select(F.col("date").alias("day"), "peer", "id")
 
