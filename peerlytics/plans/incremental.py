@@ -30,14 +30,21 @@ BUCKET = "bucket"
 
 
 class KeyedStateTable:
-    """Rows keyed by ``keys`` at ``path``, partitioned into hash buckets of the key."""
+    """Rows keyed by ``keys`` at ``path``, partitioned into hash buckets of the key.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, buckets: int = 64):
+    ``buckets`` defaults to the session's shuffle partitions, so the unit a merge
+    rewrites shrinks as the cluster (and its shuffle width) grows.  Keep it fixed
+    for the life of a table: it decides where every key lives.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, buckets: int | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
@@ -91,7 +98,7 @@ def _latest_event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def event_state_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStateTable:
+def event_state_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
     return KeyedStateTable(
         spark, path, ["check_id"], "check_id bigint, time timestamp_ntz, id bigint, state string", buckets
     )
@@ -121,7 +128,7 @@ def upsert_event_state(table: KeyedStateTable, batch: DataFrame, staging: str) -
     return fresh.select("check_id")
 
 
-def completion_tables(spark: SparkSession, root: str, buckets: int = 64):
+def completion_tables(spark: SparkSession, root: str, buckets: int | None = None):
     """The four maintained tables behind per-peer task completion."""
     root = root.rstrip("/")
     review = event_state_table(spark, f"{root}/review_state", buckets)

@@ -43,7 +43,7 @@ def transfers(p2p_stream: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def balance_table(spark: SparkSession, path: str, buckets: int = 16) -> KeyedStateTable:
+def balance_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
     return KeyedStateTable(spark, path, ["peer"], "peer string, points_change int", buckets)
 
 
@@ -71,7 +71,7 @@ def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkp
 
 # --- review status and completion ------------------------------------------------------
 
-def status_table(spark: SparkSession, path: str, buckets: int = 16) -> KeyedStateTable:
+def status_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
     return KeyedStateTable(
         spark, path, ["check_id"], "check_id bigint, review_state string, grader_state string", buckets
     )

@@ -126,7 +126,7 @@ class PresenceRule(_KeyedRule):
 
 
 def start_keyed_rule(
-    rule: _KeyedRule, stream: DataFrame, root: str, checkpoint: str, buckets: int = 16, available_now: bool = True
+    rule: _KeyedRule, stream: DataFrame, root: str, checkpoint: str, buckets: int | None = None, available_now: bool = True
 ):
     """Judge a stream with ``rule``; decisions go to ``<root>/decisions``, state to ``<root>/state``."""
     spark = stream.sparkSession
