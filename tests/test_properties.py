@@ -117,3 +117,44 @@ def test_run_starts_equal_a_direct_model(spark, values, width):
     df = spark.createDataFrame(rows, "k string, o long, v boolean")
     got = {r.o: r.s for r in run_starts(df, ["k"], "o", "v", "s", width=width).collect()}
     assert got == _runs_model(rows)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(event, min_size=2, max_size=30), st.lists(st.integers(1, 29), min_size=1, max_size=3))
+def test_alternation_guard_is_the_same_batch_by_batch(spark, events, cuts):
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, cid, state, base + dt.timedelta(minutes=m)) for i, (cid, state, m) in enumerate(events)]
+    schema = "seq long, check_id long, state string, time timestamp_ntz"
+    whole = {r.seq: r.accepted for r in guards.guard_event_sequence(spark.createDataFrame(rows, schema)).collect()}
+    stored, got = [], {}
+    bounds = sorted(set(c for c in cuts if c < len(rows))) + [len(rows)]
+    start = 0
+    for end in bounds:
+        batch = spark.createDataFrame(rows[start:end], schema)
+        history = spark.createDataFrame(stored, "id long, check_id long, state string, time timestamp_ntz") if stored else None
+        for r in guards.guard_event_sequence(batch, history, 3).collect():
+            got[r.seq] = r.accepted
+            if r.accepted:
+                stored.append((r.seq, r.check_id, r.state, r.time))
+        start = end
+    assert got == whole
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(move, min_size=2, max_size=30), st.lists(st.integers(1, 29), min_size=1, max_size=3))
+def test_presence_guard_is_the_same_batch_by_batch(spark, moves, cuts):
+    rows = [(i, peer, state) for i, (peer, state) in enumerate(moves)]
+    schema = "seq long, peer string, state int"
+    whole = {r.seq: r.accepted for r in guards.guard_presence_sequence(spark.createDataFrame(rows, schema)).collect()}
+    stored, got = [], {}
+    bounds = sorted(set(c for c in cuts if c < len(rows))) + [len(rows)]
+    start = 0
+    for end in bounds:
+        batch = spark.createDataFrame(rows[start:end], schema)
+        history = spark.createDataFrame(stored, "id long, peer string, state int") if stored else None
+        for r in guards.guard_presence_sequence(batch, history, 2).collect():
+            got[r.seq] = r.accepted
+            if r.accepted:
+                stored.append((r.seq, r.peer, r.state))
+        start = end
+    assert got == whole
