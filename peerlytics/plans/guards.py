@@ -17,6 +17,7 @@ from peerlytics.operators.latest import latest_by
 from peerlytics.operators.sequence import ORDER_BUCKET_WIDTH, carry
 from peerlytics.plans.state import task_completion
 from peerlytics.schema import START
+from peerlytics.session import materialize
 
 INVALID_STATE = "state is not one of Start, Success, Failure"
 
@@ -133,7 +134,8 @@ def guard_event_sequence(
         ),
         F.lit(False),
     )
-    events = events.withColumn("__back", back_dated)
+    # The judged events feed three branches (dirty keys, clean rows, the replay).
+    events = materialize(events.withColumn("__back", back_dated))
     dirty_keys = events.groupBy("check_id").agg(F.bool_or("__back").alias("__dirty")).where(F.col("__dirty"))
     events = events.join(dirty_keys.select("check_id", "__dirty"), "check_id", "left")
 

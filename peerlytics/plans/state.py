@@ -14,6 +14,7 @@ from peerlytics.functions.columns import DAY_US, is_label, moment_us, starts_wit
 from peerlytics.operators.latest import latest_by
 from peerlytics.operators.sequence import ORDER_BUCKET_WIDTH, carry, run_starts
 from peerlytics.schema import ENTRY, EXIT, SUCCESS
+from peerlytics.session import materialize
 
 
 def latest_status(events: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def outcome_runs_of(outcomes: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> Dat
     A NULL day is a group of its own and NULL outcomes form runs of their own.
     Output one row per run: (check_date, check_success, status_count).
     """
-    keyed = outcomes.select(
+    keyed = materialize(outcomes).select(
         "check_id",
         "check_date",
         "check_success",

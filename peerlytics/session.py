@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder under the shared root that no other run uses."""
     return f"{shared_root(spark)}/peerlytics/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    prunes different columns, so Spark would otherwise recompute (and rescan)
+    it per branch.  A reliable checkpoint survives lost executors and cuts the
+    lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
