@@ -11,23 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job scratch tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh folder of its own (and the setting is filled in);
-    on a cluster the setting is required, because executors must see the
+    It is read from ``spark.checkpoint.dir``, else from the folder given to
+    ``setCheckpointDir``.  Only a local session without either gets a fresh folder
+    of its own; on a cluster a setting is required, because executors must see the
     folder and a machine-local folder would not survive a lost executor.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="peerlytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="peerlytics-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
