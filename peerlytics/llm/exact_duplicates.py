@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-#: Runs of white space other than one lone space.
-UNEVEN_SPACE = r"\x20*[\x09-\x0D][\x20\x09-\x0D]*|\x20\x20+"
+def evenly_spaced(text: Column) -> Column:
+    """The text with each run of white space as one space; null is empty. Most texts need no pattern for it."""
+    text = F.coalesce(text, F.lit(""))
+    for sign in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(sign), F.lit(" "))
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
 def exact_duplicates(documents: DataFrame, content_hash: Callable[[Column], Column] = lambda text: F.unhex(F.md5(text))) -> DataFrame:
@@ -20,8 +24,7 @@ def exact_duplicates(documents: DataFrame, content_hash: Callable[[Column], Colu
     the hash and then the text itself, so texts with equal hashes but other bytes stay apart. Copies
     collapse to one row per task before the shuffle, however many there are. Ids are unique.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), UNEVEN_SPACE, " ")
-    hashed = documents.select("doc_id", text.alias("same")).withColumn("hash", content_hash(F.col("same")))
+    hashed = documents.select("doc_id", evenly_spaced(F.col("text")).alias("same")).withColumn("hash", content_hash(F.col("same")))
     groups = hashed.groupBy("hash", "same").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = groups.select("hash", F.sha2("same", 256).alias("text_sha256"), "keep_id", "group_size")
     rows = hashed.select("doc_id", "hash", F.sha2("same", 256).alias("text_sha256"))
