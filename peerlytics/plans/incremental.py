@@ -1,11 +1,10 @@
 """Incremental maintenance of derived state tables.
 
-A state table is stored as Parquet partitioned into ``buckets`` by a hash of
-its key.  Merging a batch rewrites only the buckets that hold a touched key:
-the new rows of those buckets are computed from the stored rows and the batch,
-staged, and then swapped in with dynamic partition overwrite.  Staging keeps a
-job from overwriting files it is reading, and re-running a merge with the
-same batch gives the same table.
+Merging a batch writes only the rows of the keys that it touches, as a new
+version beside the stored ones; a reader takes each key's newest row.  Once the
+versions after the first hold more rows than it does, the table is written anew
+as the first version of the next generation, so storage and reading stay in
+proportion to the table and a small batch costs a small write.
 
 Maintained here: the latest valid review (or grader) event per attempt, and
 per-peer task completion, which combines the latest attempt per (peer, task)
@@ -14,8 +13,7 @@ with the review and grader state of that attempt.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,69 +24,69 @@ from peerlytics.functions.columns import is_label
 from peerlytics.operators.latest import latest_by
 from peerlytics.plans.state import completion_flag
 
-BUCKET = "bucket"
+GENERATION, VERSION = "generation", "version"
+MOST_VERSIONS = 50
 
 
 class KeyedStateTable:
-    """Rows keyed by ``keys`` at ``path``, partitioned into hash buckets of the key.
+    """Rows keyed by ``keys`` at ``path``, in folders ``generation=<n>/version=<n>``.
 
-    ``buckets`` defaults to the session's shuffle partitions, so the unit a merge
-    rewrites shrinks as the cluster (and its shuffle width) grows.  Keep it fixed
-    for the life of a table: it decides where every key lives.
+    Nothing about a table depends on the session's settings, so any session can
+    open it.  Merges must come one at a time.  Generations before the newest are
+    left in place for readers still at work; they may be removed once there are none.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
-    def read(self) -> DataFrame:
+    def _versions(self) -> tuple[int, dict[int, int]]:
+        """The newest generation (0 if there is none) and how many rows each of its versions has."""
         try:
-            return self.spark.read.parquet(self.path).drop(BUCKET)
+            rows = self.spark.read.parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return 0, {}
+        counts = {(r[GENERATION], r[VERSION]): r["count"] for r in rows.groupBy(GENERATION, VERSION).count().collect()}
+        newest = max((g for g, _ in counts), default=0)
+        return newest, {v: n for (g, v), n in counts.items() if g == newest}
+
+    def _rows(self, generation: int, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self._empty()
+        columns = self._empty().columns
+        stored = self.spark.read.parquet(self.path).where(F.col(GENERATION) == generation)
+        if len(versions) == 1:
+            return stored.select(*columns)
+        values = {c: c for c in columns if c not in self.keys}
+        return latest_by(stored, self.keys, [VERSION], values).select(*columns)
 
-    def _read_buckets(self, touched: DataFrame) -> DataFrame:
-        try:
-            stored = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        return stored.join(touched, BUCKET, "left_semi")
-
-    def _write(self, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def read(self) -> DataFrame:
+        return self._rows(*self._versions())
+
+    def _write(self, rows: DataFrame, generation: int, version: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{GENERATION}={generation}/{VERSION}={version}")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Write a full snapshot (the initial load)."""
-        rows.withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self._write(rows, self._versions()[0] + 1, 0)
 
-    def merge(self, rebuild, touched_keys: DataFrame, staging: str) -> None:
-        """Rewrite the buckets of ``touched_keys``.
+    def merge(self, rebuild: Callable[[DataFrame], DataFrame], touched_keys: DataFrame) -> None:
+        """Write the new rows of ``touched_keys``.
 
-        ``rebuild(stored_rows)`` receives the stored rows of the touched buckets
-        and returns the complete new content of those buckets.
+        ``rebuild(stored_rows)`` receives the stored rows of these keys and returns
+        their complete new rows.  Merging the same batch again gives the same table.
         """
-        touched = touched_keys.select(self.bucket_of().alias(BUCKET)).distinct()
-        stored = self._read_buckets(touched)
-        fresh = rebuild(stored.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
-        stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-        fresh.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        # Buckets that were touched but end up empty keep their old files; that
-        # cannot happen here because merges only add or update keys.
-        self._write(staged)
+        generation, versions = self._versions()
+        stored = self._rows(generation, versions).join(touched_keys.distinct(), self.keys, "left_semi")
+        self._write(rebuild(stored), generation, max(versions, default=-1) + 1)
+        generation, versions = self._versions()
+        if len(versions) > MOST_VERSIONS or sum(versions.values()) > 2 * versions.get(min(versions, default=0), 0):
+            self._write(self._rows(generation, versions), generation + 1, 0)
 
 
 def _latest_event_rows(events: DataFrame) -> DataFrame:
@@ -98,9 +96,9 @@ def _latest_event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def event_state_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
+def event_state_table(spark: SparkSession, path: str) -> KeyedStateTable:
     return KeyedStateTable(
-        spark, path, ["check_id"], "check_id bigint, time timestamp_ntz, id bigint, state string", buckets
+        spark, path, ["check_id"], "check_id bigint, time timestamp_ntz, id bigint, state string"
     )
 
 
@@ -109,7 +107,7 @@ def load_event_state(table: KeyedStateTable, events: DataFrame) -> None:
     table.replace_all(_latest_event_rows(events))
 
 
-def upsert_event_state(table: KeyedStateTable, batch: DataFrame, staging: str) -> DataFrame:
+def upsert_event_state(table: KeyedStateTable, batch: DataFrame) -> DataFrame:
     """Merge a batch of events; only attempts with a valid batch event are touched.
 
     The stored row keeps the (time, id) of the current event, so the merge is a
@@ -124,20 +122,20 @@ def upsert_event_state(table: KeyedStateTable, batch: DataFrame, staging: str) -
             {"time": "time", "id": "id", "state": "state"},
         )
 
-    table.merge(rebuild, fresh.select("check_id"), staging)
+    table.merge(rebuild, fresh.select("check_id"))
     return fresh.select("check_id")
 
 
-def completion_tables(spark: SparkSession, root: str, buckets: int | None = None):
+def completion_tables(spark: SparkSession, root: str):
     """The four maintained tables behind per-peer task completion."""
     root = root.rstrip("/")
-    review = event_state_table(spark, f"{root}/review_state", buckets)
-    grader = event_state_table(spark, f"{root}/grader_state", buckets)
+    review = event_state_table(spark, f"{root}/review_state")
+    grader = event_state_table(spark, f"{root}/grader_state")
     latest = KeyedStateTable(
-        spark, f"{root}/latest_attempt", ["peer", "task"], "peer string, task string, date date, check_id bigint", buckets
+        spark, f"{root}/latest_attempt", ["peer", "task"], "peer string, task string, date date, check_id bigint"
     )
     completion = KeyedStateTable(
-        spark, f"{root}/task_completion", ["peer", "task"], "peer string, task string, completed boolean", buckets
+        spark, f"{root}/task_completion", ["peer", "task"], "peer string, task string, completed boolean"
     )
     return review, grader, latest, completion
 
@@ -166,7 +164,7 @@ def load_task_completion(tables, checks: DataFrame, p2p: DataFrame, verter: Data
 
 
 def upsert_task_completion(
-    tables, checks: DataFrame, p2p: DataFrame, verter: DataFrame, staging: str
+    tables, checks: DataFrame, p2p: DataFrame, verter: DataFrame
 ) -> None:
     """Merge new attempts and review and grader events into the maintained completion.
 
@@ -174,8 +172,8 @@ def upsert_task_completion(
     when its latest attempt received a review or grader event.
     """
     review, grader, latest, completion = tables
-    touched_reviews = upsert_event_state(review, p2p, f"{staging}/review")
-    touched_grades = upsert_event_state(grader, verter, f"{staging}/grader")
+    touched_reviews = upsert_event_state(review, p2p)
+    touched_grades = upsert_event_state(grader, verter)
     fresh_latest = _latest_attempt_rows(checks)
 
     def rebuild_latest(stored: DataFrame) -> DataFrame:
@@ -184,7 +182,7 @@ def upsert_task_completion(
             {"date": "date", "check_id": "check_id"},
         )
 
-    latest.merge(rebuild_latest, fresh_latest.select("peer", "task"), f"{staging}/latest")
+    latest.merge(rebuild_latest, fresh_latest.select("peer", "task"))
 
     current_latest = latest.read()
     touched_attempts = touched_reviews.unionByName(touched_grades).distinct()
@@ -202,4 +200,4 @@ def upsert_task_completion(
     def rebuild_completion(stored: DataFrame) -> DataFrame:
         return stored.join(recomputed.select("peer", "task"), ["peer", "task"], "left_anti").unionByName(recomputed)
 
-    completion.merge(rebuild_completion, affected, f"{staging}/completion")
+    completion.merge(rebuild_completion, affected)

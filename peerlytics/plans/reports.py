@@ -117,6 +117,53 @@ def block_overlap(peers: DataFrame, checks: DataFrame, block1: str, block2: str)
     )
 
 
+def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """block_overlap for every ordered pair of listed blocks, equal pairs included.
+
+    One pass over the attempts marks the blocks that each peer started; peers are
+    then counted per combination of blocks, and only that small table is expanded
+    to the pair grid.  Any number of blocks may be listed.
+    """
+    unique = list(dict.fromkeys(blocks))
+    if not unique:
+        return checks.sparkSession.createDataFrame([], "block string, peer string")
+    finals = reduce(DataFrame.unionByName, [state.block_final_task(tasks, b) for b in unique])
+    finals = finals.select("block", F.col("title").alias("task"))
+    relevant = checks.join(finals.select("task").distinct(), "task", "left_semi")
+    done = state.task_completion(relevant, p2p, verter).where(F.col("completed"))
+    return done.join(finals, "task").select("block", "peer").distinct()
+
+
+def _start_flags(checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """(peer, s0, s1, ...): one pass over the attempts computes every block flag."""
+    return (
+        checks.where(F.col("peer").isNotNull())
+        .groupBy("peer")
+        .agg(*[F.bool_or(starts_with(F.col("task"), b)).alias(f"s{i}") for i, b in enumerate(blocks)])
+    )
+
+
+def _roster_flags(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    roster = peers.select(F.col("nickname").alias("peer")).where(F.col("peer").isNotNull()).distinct()
+    flags = _start_flags(checks, blocks)
+    return roster.join(flags, "peer", "left").select(
+        "peer", *[F.coalesce(F.col(f"s{i}"), F.lit(False)).alias(f"s{i}") for i in range(len(blocks))]
+    )
+
+
+def block_overlap(peers: DataFrame, checks: DataFrame, block1: str, block2: str) -> DataFrame:
+    """One row of truncated percentages of all peers: started block 1, block 2, both, neither."""
+    flags = _roster_flags(peers, checks, [block1, block2])
+    n = F.count(F.lit(1))
+    a, b = F.col("s0"), F.col("s1")
+    return flags.agg(
+        truncated_percent(F.count_if(a), n).alias("started_block1"),
+        truncated_percent(F.count_if(b), n).alias("started_block2"),
+        truncated_percent(F.count_if(a & b), n).alias("started_both_blocks"),
+        truncated_percent(F.count_if(~a & ~b), n).alias("didnt_start_any_block"),
+    )
+
+
 def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """block_overlap for every ordered pair of listed blocks, equal pairs included.
 
@@ -132,24 +179,12 @@ def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[st
             "started_both_blocks int, didnt_start_any_block int",
         )
     flags = _roster_flags(peers, checks, unique)
-    k = len(unique)
-    mask = reduce(
-        lambda a, b: a + b,
-        [F.when(F.col(f"s{i}"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(k)],
-    )
-    per_mask = flags.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"))
-    has = [(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0).cast("long") for i in range(k)]
-    grid = [
-        F.struct(
-            F.lit(unique[i]).alias("block1"),
-            F.lit(unique[j]).alias("block2"),
-            has[i].alias("a"),
-            has[j].alias("b"),
-        )
-        for i in range(k)
-        for j in range(k)
-    ]
-    pairs = per_mask.select("n", F.inline(F.array(*grid)))
+    started = F.array(*[F.col(f"s{i}").cast("long") for i in range(len(unique))])
+    per_mask = flags.groupBy(started.alias("mask")).agg(F.count(F.lit(1)).alias("n"))
+    names, places = F.array(*map(F.lit, unique)), F.sequence(F.lit(0), F.lit(len(unique) - 1))
+    side = lambda i, name, flag: (F.get(names, i).alias(name), F.get("mask", i).alias(flag))
+    row = lambda i: F.transform(places, lambda j: F.struct(*side(i, "block1", "a"), *side(j, "block2", "b")))
+    pairs = per_mask.select("n", F.inline(F.flatten(F.transform(places, row))))
     n, a, b = F.col("n"), F.col("a"), F.col("b")
     totals = pairs.groupBy("block1", "block2").agg(
         F.sum(n).alias("total"),

@@ -1,8 +1,7 @@
 """Streaming derived state: ledger rows, balances, review status, completion, visit records and ingest.
 
 Aggregations run in update mode and each micro-batch's changed rows are merged
-into a keyed state table (only the hash buckets holding changed keys are
-rewritten), so a dashboard reads a current table without the job rewriting
+into a keyed state table (only the changed keys' rows are written), so a dashboard reads a current table without the job rewriting
 everything per batch.  Appends go through the Parquet file sink.
 """
 
@@ -43,11 +42,11 @@ def transfers(p2p_stream: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def balance_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
-    return KeyedStateTable(spark, path, ["peer"], "peer string, points_change int", buckets)
+def balance_table(spark: SparkSession, path: str) -> KeyedStateTable:
+    return KeyedStateTable(spark, path, ["peer"], "peer string, points_change int")
 
 
-def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkpoint: str, staging: str):
+def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkpoint: str):
     """Keep per-peer net points current; each micro-batch merges the peers it changed."""
     kept = ledger_stream.dropDuplicates(["id"]).where(F.col("points_amount").isNotNull())
     earned = F.struct(F.col("checking_peer").alias("peer"), F.col("points_amount").alias("amount"))
@@ -63,7 +62,6 @@ def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkp
         table.merge(
             lambda stored: stored.join(changed, "peer", "left_anti").unionByName(changed),
             changed.select("peer"),
-            f"{staging}/{batch_id}",
         )
 
     return for_each_batch(balances, merge, checkpoint)
@@ -71,13 +69,13 @@ def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkp
 
 # --- review status and completion ------------------------------------------------------
 
-def status_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedStateTable:
+def status_table(spark: SparkSession, path: str) -> KeyedStateTable:
     return KeyedStateTable(
-        spark, path, ["check_id"], "check_id bigint, review_state string, grader_state string", buckets
+        spark, path, ["check_id"], "check_id bigint, review_state string, grader_state string"
     )
 
 
-def start_review_status(p2p_stream: DataFrame, table: KeyedStateTable, checkpoint: str, staging: str):
+def start_review_status(p2p_stream: DataFrame, table: KeyedStateTable, checkpoint: str):
     """Keep each attempt's latest valid review state current (greatest time, then id)."""
     latest = (
         p2p_stream.where(is_label(F.col("state")))
@@ -90,14 +88,13 @@ def start_review_status(p2p_stream: DataFrame, table: KeyedStateTable, checkpoin
         table.merge(
             lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
             changed.select("check_id"),
-            f"{staging}/{batch_id}",
         )
 
     return for_each_batch(latest, merge, checkpoint)
 
 
 def start_check_completion(
-    p2p_stream: DataFrame, verter_stream: DataFrame, table: KeyedStateTable, checkpoint: str, staging: str
+    p2p_stream: DataFrame, verter_stream: DataFrame, table: KeyedStateTable, checkpoint: str
 ):
     """Keep each attempt's latest review and grader states current from two interleaved logs.
 
@@ -124,7 +121,6 @@ def start_check_completion(
         table.merge(
             lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
             changed.select("check_id"),
-            f"{staging}/{batch_id}",
         )
 
     return for_each_batch(latest, merge, checkpoint)

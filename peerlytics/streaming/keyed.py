@@ -126,11 +126,11 @@ class PresenceRule(_KeyedRule):
 
 
 def start_keyed_rule(
-    rule: _KeyedRule, stream: DataFrame, root: str, checkpoint: str, buckets: int | None = None, available_now: bool = True
+    rule: _KeyedRule, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ):
     """Judge a stream with ``rule``; decisions go to ``<root>/decisions``, state to ``<root>/state``."""
     spark = stream.sparkSession
-    table = KeyedStateTable(spark, f"{root}/state", [rule.key], rule.schema, buckets)
+    table = KeyedStateTable(spark, f"{root}/state", [rule.key], rule.schema)
     decisions = f"{root}/decisions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +146,6 @@ def start_keyed_rule(
         table.merge(
             lambda stored: rule.combine(stored.unionByName(changes)).select(*stored.columns),
             changes.select(rule.key),
-            f"{root}/staging/{batch_id}",
         )
 
     return for_each_batch(stream, handle, checkpoint, mode="append", available_now=available_now)

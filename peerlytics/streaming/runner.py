@@ -27,8 +27,19 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 
 def for_each_batch(df: DataFrame, handler, checkpoint: str, mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    """Hand each micro-batch (and its id) to ``handler``, which must be idempotent per batch id."""
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Hand each micro-batch (and its id) to ``handler``, which must be idempotent per batch id.
+
+    A handler may use its batch several times; it is computed once.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

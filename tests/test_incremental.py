@@ -1,4 +1,4 @@
-"""Incremental state tables: merges equal a rebuild and rewrite only touched buckets."""
+"""Incremental state tables: merges equal a rebuild, write what they touch, and outlive a session's settings."""
 
 from pyspark.sql import functions as F
 
@@ -8,43 +8,55 @@ from peerlytics.sources.tables import read_dataset, read_table
 from tests.compare import rows_of
 
 
-def _files_by_bucket(table):
-    files = table.spark.read.parquet(table.path).inputFiles()
-    out = {}
-    for f in files:
-        bucket = f.split("bucket=")[1].split("/")[0]
-        out.setdefault(bucket, set()).add(f)
-    return out
-
-
-def test_review_state_merges_equal_rebuild_and_touch_few_buckets(spark, odd):
+def test_review_state_merges_equal_rebuild_and_write_what_they_touch(spark, odd):
     p2p = read_table(spark, odd, "p2p")
     root = new_run_folder(spark, "test-incremental")
-    table = incremental.event_state_table(spark, f"{root}/review", buckets=16)
+    table = incremental.event_state_table(spark, f"{root}/review")
     cuts = [0, 15000, 20000, 23000, 10**9]
     incremental.load_event_state(table, p2p.where(F.col("id") < cuts[1]))
     for lo, hi in zip(cuts[1:], cuts[2:]):
-        incremental.upsert_event_state(table, p2p.where((F.col("id") >= lo) & (F.col("id") < hi)), f"{root}/staging")
+        incremental.upsert_event_state(table, p2p.where((F.col("id") >= lo) & (F.col("id") < hi)))
     got = rows_of(table.read().select("check_id", "state"))
     assert got == rows_of(state.latest_review_status(p2p))
 
-    before = _files_by_bucket(table)
+    generation, before = table._versions()
     one = p2p.where(F.col("check_id") == F.lit(5))
-    incremental.upsert_event_state(table, one, f"{root}/staging")
-    after = _files_by_bucket(table)
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert len(changed) <= 1
+    incremental.upsert_event_state(table, one)
+    assert table._versions() == (generation, before | {max(before) + 1: 1})
+
+
+def test_a_table_opened_under_other_settings_keeps_its_rows(spark, odd):
+    p2p = read_table(spark, odd, "p2p")
+    path = f"{new_run_folder(spark, 'test-reopened')}/review"
+    incremental.load_event_state(incremental.event_state_table(spark, path), p2p)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    table = incremental.event_state_table(other, path)
+    before = rows_of(table.read())
+    incremental.upsert_event_state(table, read_table(other, odd, "p2p").where(F.col("check_id") % 3 == 0))
+    assert rows_of(table.read()) == before
+
+
+def test_many_merges_end_in_a_new_generation(spark):
+    path = f"{new_run_folder(spark, 'test-generations')}/state"
+    table = incremental.KeyedStateTable(spark, path, ["k"], "k long, v long")
+    assert table.read().count() == 0
+    for v in range(4):
+        rows = spark.createDataFrame([(v, v), (0, 10 * v)][: 1 + (v > 0)], "k long, v long")
+        table.merge(lambda stored, rows=rows: rows, rows.select("k"))
+    assert rows_of(table.read()) == rows_of(spark.createDataFrame([(0, 30), (1, 1), (2, 2), (3, 3)], "k long, v long"))
+    assert table._versions()[0] > 0
 
 
 def test_task_completion_merges_equal_rebuild(spark, odd):
     ds = read_dataset(spark, odd)
     root = new_run_folder(spark, "test-completion")
-    tables = incremental.completion_tables(spark, root, buckets=8)
+    tables = incremental.completion_tables(spark, root)
     split = 9000
     below = {n: ds.table(n).where(F.col("id") < split) for n in ("checks", "p2p", "verter")}
     above = {n: ds.table(n).where(F.col("id") >= split) for n in ("checks", "p2p", "verter")}
     incremental.load_task_completion(tables, below["checks"], below["p2p"], below["verter"])
-    incremental.upsert_task_completion(tables, above["checks"], above["p2p"], above["verter"], f"{root}/staging")
+    incremental.upsert_task_completion(tables, above["checks"], above["p2p"], above["verter"])
     assert rows_of(tables[3].read().select("peer", "task", "completed")) == rows_of(
         state.task_completion(ds.checks, ds.p2p, ds.verter)
     )
