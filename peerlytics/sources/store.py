@@ -2,10 +2,11 @@
 
 A table is its read-only base (the stored Parquet table) plus the batches
 appended by write jobs.  Appended rows live under ``<root>/<table>/`` in one
-Parquet partition per batch (``batch_id=<id>``), written with dynamic partition
-overwrite: re-running a batch after a failure replaces that batch's rows
-instead of adding them twice, and a half-written batch is never visible because
-the output committer publishes a partition only when its job commits.
+folder per batch (``batch_id=batch-<id>``, so that ids stay text whatever they look
+like): re-running a batch after a failure replaces that batch's rows instead of
+adding them twice, and a half-written batch is never visible because the output
+committer publishes files only when their job commits.  A batch without rows
+leaves an empty file with the columns, so it reads back as an empty table.
 
 Appended files may carry provenance columns (such as the command ``seq`` that
 produced a row); readers of the table select the declared columns only.
@@ -23,6 +24,10 @@ from peerlytics.sources.tables import Dataset
 BATCH = "batch_id"
 
 
+def _tag(batch_id: int | str) -> str:
+    return f"batch-{batch_id}"
+
+
 class AppendLog:
     def __init__(self, spark: SparkSession, root: str, base: Dataset):
         self.spark = spark
@@ -50,7 +55,7 @@ class AppendLog:
         if extra is None:
             return base
         if before is not None:
-            extra = extra.where(F.col(BATCH) != F.lit(str(before)))
+            extra = extra.where(F.col(BATCH) != F.lit(_tag(before)))
         columns = [f.name for f in SCHEMAS[name].fields]
         return base.unionByName(extra.select(*columns))
 
@@ -62,15 +67,9 @@ class AppendLog:
 
         Reading the written copy cuts the lineage: later appends cannot change it.
         """
-        path = f"{self.root}/_results/{name}"
-        (
-            rows.withColumn(BATCH, F.lit(str(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(path)
-        )
-        return self.spark.read.parquet(path).where(F.col(BATCH) == F.lit(str(batch_id))).drop(BATCH)
+        path = f"{self.root}/_results/{name}/{BATCH}={_tag(batch_id)}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def append(self, table: str, rows: DataFrame, batch_id: int | str) -> None:
         """Write ``rows`` as batch ``batch_id`` of ``table``; writing the same batch again replaces it."""
@@ -79,21 +78,16 @@ class AppendLog:
         typed = rows.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields],
             *extra,
-        ).withColumn(BATCH, F.lit(str(batch_id)))
-        (
-            typed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path(table))
         )
+        typed.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={_tag(batch_id)}")
 
     def batch(self, table: str, batch_id: int | str) -> DataFrame:
         """The rows one batch appended, provenance columns included."""
         extra = self.appended(table)
         if extra is None:
             raise ValueError(f"nothing was appended to {table}")
-        return extra.where(F.col(BATCH) == F.lit(str(batch_id))).drop(BATCH)
+        return extra.where(F.col(BATCH) == F.lit(_tag(batch_id))).drop(BATCH)
 
     def has_batch(self, table: str, batch_id: int | str) -> bool:
         extra = self.appended(table)
-        return extra is not None and not extra.where(F.col(BATCH) == F.lit(str(batch_id))).isEmpty()
+        return extra is not None and not extra.where(F.col(BATCH) == F.lit(_tag(batch_id))).isEmpty()

@@ -1,5 +1,6 @@
 """CSV exchange: the dialect round-trips awkward values and unparsable rows fail the load."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -9,6 +10,7 @@ from peerlytics import jobs
 from peerlytics.plans.reference import reference_sql
 from peerlytics.session import new_run_folder
 from peerlytics.sources import csv
+from peerlytics.sources.tables import read_dataset, read_table
 from tests.compare import assert_same, rows_of
 
 
@@ -47,6 +49,10 @@ def test_unparsable_row_fails_the_load(spark, tmp_path):
     path.write_text("id,peer,task,date\n1,ana,C2_shell_basics,2024-01-02\nx,bo,C2_shell_basics,2024.01.03\n")
     with pytest.raises(Exception):
         csv.load_csv(spark, str(path), "checks").collect()
+    with pytest.raises(Exception):
+        csv.load_csv(spark, str(path), "checks").count()
+    with pytest.raises(Exception):
+        csv.load_csv(spark, str(path), "checks").select("peer").collect()
     good = tmp_path / "ok.csv"
     good.write_text('id,peer,task,date\n1,,C2_shell_basics,2024.01.03\n2,"",C2_shell_basics,2024-01-04\n')
     got = sorted(csv.load_csv(spark, str(good), "checks").collect())
@@ -58,3 +64,23 @@ def test_bad_time_of_day_fails_the_load(spark, tmp_path):
     path.write_text("id,peer,date,time,state\n1,ana,2024-01-02,25:00:00,1\n")
     with pytest.raises(Exception):
         csv.load_csv(spark, str(path), "time_tracking").collect()
+
+
+def test_load_dataset_takes_line_breaks_and_publishes_all_or_nothing(spark, tiny):
+    root = new_run_folder(spark, "csv-dataset")
+    ds = read_dataset(spark, tiny)
+    # A made-up login with a line break, which a plain line-by-line reader would tear apart.
+    odd_peer = spark.createDataFrame([("two\nlines", dt.date(2001, 2, 3))], ds.peers.schema)
+    friends = ds.friends.limit(0)
+    csv.export_dataset(dataclasses.replace(ds, peers=ds.peers.distinct().unionByName(odd_peer), friends=friends), f"{root}/csv")
+    got = {r.table_name: r for r in csv.load_dataset(spark, f"{root}/csv", f"{root}/out").collect()}
+    assert got["peers"].rows_written == got["peers"].rows_read == ds.peers.distinct().count() + 1
+    back = read_table(spark, f"{root}/out", "peers")
+    assert back.where(F.col("nickname") == "two\nlines").count() == 1
+
+    bad = f"{root}/csv/xp"
+    spark.createDataFrame([("x", "y", "z")], "id string, check_id string, xp_amount string").write.mode("overwrite").option("header", True).csv(bad)
+    with pytest.raises(Exception):
+        csv.load_dataset(spark, f"{root}/csv", f"{root}/second")
+    with pytest.raises(Exception):
+        read_table(spark, f"{root}/second", "peers").count()

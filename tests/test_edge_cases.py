@@ -50,13 +50,18 @@ def test_stays_of_exactly_a_day_and_open_visits_are_not_long(spark):
 
 
 def test_birth_month_share_and_noon(spark):
-    peers = frame(spark, "peers", [("jan", D(2000, 1, 5)), ("feb", D(2000, 2, 5)), ("mar", D(2000, 3, 5)), ("nul", None)])
-    at = [("jan", 1, "10:00:00"), ("jan", 1, "11:00:00"), ("jan", 1, "15:00:00"), ("jan", 2, "09:00:00"),
-          ("feb", 2, "09:00:00"), ("feb", 2, "10:00:00"), ("feb", 2, "11:00:00"),
-          ("mar", 3, "18:00:00"), ("mar", 3, "12:00:00"), ("nul", 1, "08:00:00")]
-    tt = frame(spark, "time_tracking", [(i, p, D(2023, m, 10), t, 1) for i, (p, m, t) in enumerate(at)])
-    got = {r.month: r.early_entries for r in reports.birth_month_early_share(tt, peers).collect()}
-    assert got == {"January  ": 66, "February ": 100, "March    ": 0}
+    # Made-up people: ida and ole are born in August, kai in November, and one has no birthday.
+    peers = frame(spark, "peers", [("ida", D(1999, 8, 30)), ("ole", D(2003, 8, 2)), ("kai", D(2001, 11, 11)), ("bea", None)])
+    entries = [
+        ("ida", D(2024, 8, 1), "07:45:10"), ("ida", D(2025, 8, 19), "11:59:59"), ("ole", D(2024, 8, 8), "06:30:00"),
+        ("ole", D(2024, 8, 9), "12:00:01"), ("ole", D(2024, 8, 10), "21:15:00"), ("ole", D(2024, 8, 11), "13:20:00"),
+        ("ole", D(2024, 9, 3), "08:00:00"),  # not in the month of birth
+        ("kai", D(2024, 11, 5), "12:00:00"),  # noon itself is late
+        ("bea", D(2024, 8, 6), "05:00:00"),
+    ]
+    tt = frame(spark, "time_tracking", [(50 + 3 * i, p, d, t, 1) for i, (p, d, t) in enumerate(entries)])
+    got = {r.month.strip(): r.early_entries for r in reports.birth_month_early_share(tt, peers).collect()}
+    assert got == {"August": 50, "November": 0}
 
 
 def test_xp_threshold_is_eighty_percent(spark):
@@ -115,3 +120,12 @@ def test_one_violation_of_each_constraint(spark):
         ("tasks", "orphan", "parent_task"): 1, ("checks", "orphan", "peer"): 1, ("p2p", "orphan", "check_id"): 1,
         ("p2p", "domain", "state"): 1,
     }
+
+
+def test_block_overlap_pairs_of_a_hundred_blocks(spark):
+    blocks = [f"B{i:02}" for i in range(100)]
+    peers = frame(spark, "peers", [("ana", None), ("bo", None)])
+    checks = frame(spark, "checks", [(1, "ana", "B07_x", D(2024, 1, 1)), (2, "ana", "B99_x", D(2024, 1, 1)), (3, "bo", "B99_y", D(2024, 1, 2))])
+    got = {(r.block1, r.block2): tuple(r)[2:] for r in reports.block_overlap_pairs(peers, checks, blocks).collect()}
+    assert len(got) == 10_000
+    assert got["B07", "B99"] == (50, 100, 50, 0) and got["B00", "B07"] == (0, 50, 0, 50)

@@ -159,3 +159,26 @@ def test_register_reviews_sees_earlier_commands_and_old_dates(spark, tiny):
     assert log.batch("checks", 1).count() == 2
     assert log.batch("p2p", 1).count() == 4
     assert log.batch("transferred_points", 1).count() == 2
+
+
+def test_batches_without_rows_and_mixed_batch_ids(spark, tiny):
+    from peerlytics.plans.writes import apply_attempts, apply_awards, apply_review_commands
+
+    log = _log(spark, tiny, "test-empty-batches")
+    awards = spark.read.parquet(f"{tiny}/xp_awards.parquet")
+    assert apply_awards(log, awards.limit(0), 1).count() == 0
+    commands = spark.read.parquet(f"{tiny}/review_commands.parquet")
+    # A verdict for an attempt that nobody started: the first batch has nothing but a reject.
+    lone = commands.limit(1).withColumns({"checkee": F.lit("nobody"), "state": F.lit("Success")})
+    rejected = apply_review_commands(log, lone, dt.date(2025, 9, 1), "stream-0").collect()
+    assert [r.accepted for r in rejected] == [False] and rejected[0].reason
+    assert log.batch("checks", "stream-0").count() == 0
+    before = log.table("checks").count()
+
+    peer = log.base.peers.where("nickname IS NOT NULL").first().nickname
+    task = log.base.tasks.where("parent_task IS NULL").first().title
+    new = spark.createDataFrame([(5, peer, task, dt.date(2025, 9, 2))], "seq long, peer string, task string, date date")
+    largest = log.base.checks.agg(F.max("id")).first()[0]
+    after = apply_attempts(log, new, 2)
+    assert after.count() == before + 1
+    assert [tuple(r) for r in after.where(F.col("id") > largest).select("id", "peer", "task").collect()] == [(largest + 1, peer, task)]
