@@ -82,7 +82,9 @@ class KeyedStateTable:
         their complete new rows.  Merging the same batch again gives the same table.
         """
         generation, versions = self._versions()
-        stored = self._rows(generation, versions).join(touched_keys.distinct(), self.keys, "left_semi")
+        # Aliased, so that columns of a batch that is joined again in ``rebuild`` stay apart.
+        touched = touched_keys.select(*[F.col(k).alias(k) for k in self.keys]).distinct()
+        stored = self._rows(generation, versions).join(touched, self.keys, "left_semi")
         self._write(rebuild(stored), generation, max(versions, default=-1) + 1)
         generation, versions = self._versions()
         if len(versions) > MOST_VERSIONS or sum(versions.values()) > 2 * versions.get(min(versions, default=0), 0):
