@@ -5,9 +5,9 @@
 
 Expressions have literals, names, fields (`turn.role` or `turn['role']`), comparisons, `and`, `or`,
 `not`, `in`, `+`, `a if b else c` and filters (`text | trim`, which takes the whole sum before it). A
-template reaches only the values given
-to it and the filters below: fields are looked up in mappings, never on Python objects. Loops read
-their input as it comes, and output comes out piece by piece, so a chat of any length can be rendered.
+template reaches only the values given to it and the filters below: fields are looked up in mappings,
+never on Python objects. Loops read their input as it comes, and output comes out piece by piece, so a
+chat of any length can be rendered.
 """
 
 from __future__ import annotations
