@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlytics.plans import constraints, guards, reports, state, writes
+from peerlytics import sql_surface
+from peerlytics.plans import community, constraints, guards, occupancy, reports, state, writes
 from peerlytics.session import new_run_folder
 from peerlytics.sources import csv
 from peerlytics.sources.store import AppendLog
@@ -262,3 +263,45 @@ def export_dataset(spark: SparkSession, data_dir: str, root: str | None = None,
     """Export all ten tables as CSV folders under ``root``; one row per table with its row count."""
     root = root or new_run_folder(spark, "export_dataset")
     return csv.export_dataset(read_dataset(spark, data_dir), root, sep)
+
+
+# --- community ---------------------------------------------------------------
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    times = read_table(spark, data_dir, "recommendation_times")
+    return community.recommendation_hits(ds.recommendations, times, ds.p2p, ds.checks)
+
+
+def friends_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return community.friends_overlap(ds.friends, ds.checks, ds.p2p, ds.verter)
+
+
+def reviewer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.reviewer_load(read_table(spark, data_dir, "p2p"))
+
+
+def peer_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return community.peer_streaks(ds.checks, ds.p2p, ds.xp, ds.tasks)
+
+
+def task_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return community.task_funnel(ds.peers, ds.tasks, ds.checks, ds.p2p, ds.verter)
+
+
+def review_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return community.review_circles(ds.p2p, ds.checks)
+
+
+def campus_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.campus_occupancy(read_table(spark, data_dir, "time_tracking"))
+
+
+def peer_profile(
+    spark: SparkSession, data_dir: str, block: str = BLOCK, t: str = EARLY_TIME, n: int = EARLY_N
+) -> DataFrame:
+    return sql_surface.peer_profile(spark, read_dataset(spark, data_dir), block, t, n)

@@ -18,7 +18,7 @@ from peerlytics.functions.columns import DAY_US, month_name, starts_with, trunca
 from peerlytics.operators.netting import signed_pairs
 from peerlytics.operators.sequence import ORDER_BUCKET_WIDTH
 from peerlytics.plans import state
-from peerlytics.schema import ENTRY
+from peerlytics.schema import ENTRY, EXIT
 
 
 def _kept_ledger(transferred_points: DataFrame) -> DataFrame:
@@ -54,13 +54,18 @@ def peer_balances(transferred_points: DataFrame) -> DataFrame:
 def long_stays(time_tracking: DataFrame, day: dt.date | str, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
     """(peer, id) of entries on ``day`` whose stay lasted strictly more than 24 hours.
 
-    The day filter applies after pairing, so an exit on any later date counts.
+    Only that day's entries are paired, with exits of any date.
     """
-    return (
-        state.visits(time_tracking, width)
-        .where((F.col("date") == F.lit(day).cast("date")) & (F.col("duration_us") > F.lit(DAY_US)))
-        .select("peer", "id")
-    )
+    that_day = F.col("date") == F.lit(day).cast("date")
+    events = time_tracking.where((F.col("state") == EXIT) | ((F.col("state") == ENTRY) & that_day))
+    return state.visits(events, width).where(F.col("duration_us") > F.lit(DAY_US)).select("peer", "id")
+
+
+def _completions(attempts: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """(peer, task) completed, among few attempts: other attempts' events leave before they are aggregated."""
+    ids = attempts.select(F.col("id").alias("check_id"))
+    events = [log.join(ids, "check_id", "left_semi") for log in (p2p, verter)]
+    return state.task_completion(attempts, *events).where(F.col("completed"))
 
 
 def block_finishers(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame, block: str) -> DataFrame:
@@ -69,7 +74,7 @@ def block_finishers(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter:
     # Only attempts at the final task matter; the semi join is pushed below the
     # latest-attempt aggregate because task is one of its grouping keys.
     relevant = checks.join(final, "task", "left_semi")
-    done = state.task_completion(relevant, p2p, verter).where(F.col("completed"))
+    done = _completions(relevant, p2p, verter)
     return done.select("peer").distinct()
 
 
@@ -83,7 +88,7 @@ def block_finishers_by_block(
     finals = reduce(DataFrame.unionByName, [state.block_final_task(tasks, b) for b in unique])
     finals = finals.select("block", F.col("title").alias("task"))
     relevant = checks.join(finals.select("task").distinct(), "task", "left_semi")
-    done = state.task_completion(relevant, p2p, verter).where(F.col("completed"))
+    done = _completions(relevant, p2p, verter)
     return done.join(finals, "task").select("block", "peer").distinct()
 
 
@@ -130,7 +135,7 @@ def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[st
     finals = reduce(DataFrame.unionByName, [state.block_final_task(tasks, b) for b in unique])
     finals = finals.select("block", F.col("title").alias("task"))
     relevant = checks.join(finals.select("task").distinct(), "task", "left_semi")
-    done = state.task_completion(relevant, p2p, verter).where(F.col("completed"))
+    done = _completions(relevant, p2p, verter)
     return done.join(finals, "task").select("block", "peer").distinct()
 
 
@@ -213,7 +218,7 @@ def completed_two_not_third(
     """(peer): peers who completed task1 and task2 but not task3 (never attempted is not completed)."""
     titles = list(dict.fromkeys([task1, task2, task3]))
     relevant = checks.where(F.col("task").isin(*titles))
-    done = state.task_completion(relevant, p2p, verter).where(F.col("completed"))
+    done = _completions(relevant, p2p, verter)
     flags = done.groupBy("peer").agg(
         *[F.bool_or(F.col("task") == F.lit(t)).alias(f"d{i}") for i, t in enumerate([task1, task2, task3])]
     )

@@ -147,6 +147,11 @@ def long_stays_all_days(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDT
     )
 
 
+def latest_award(xp: DataFrame) -> DataFrame:
+    """(check_id, xp_amount): the award that counts for each attempt, the non-NULL one with the greatest id."""
+    return latest_by(xp, ["check_id"], ["id"], {"xp_amount": "xp_amount"}, where=F.col("xp_amount").isNotNull())
+
+
 def check_outcomes(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame) -> DataFrame:
     """(check_id, check_date, check_success) for every distinct attempt.
 
@@ -160,9 +165,7 @@ def check_outcomes(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: Data
         .groupBy("check_id")
         .agg(F.to_date(F.min("time")).alias("check_date"))
     )
-    award = latest_by(
-        xp, ["check_id"], ["id"], {"xp_amount": "xp_amount"}, where=F.col("xp_amount").isNotNull()
-    )
+    award = latest_award(xp)
     maxima = tasks.select(F.col("title").alias("task"), "max_xp")
     success = F.col("xp_amount").cast("long") * 5 >= F.col("max_xp").cast("long") * 4
     return (
@@ -177,9 +180,10 @@ def outcome_runs_of(outcomes: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> Dat
     """Runs of equal check_success per check_date, in check_id order.
 
     A NULL day is a group of its own and NULL outcomes form runs of their own.
-    Output one row per run: (check_date, check_success, status_count).
+    Output one row per run: (check_date, check_success, status_count).  ``outcomes``
+    is read more than once, so pass a materialised table where it is costly.
     """
-    keyed = materialize(outcomes).select(
+    keyed = outcomes.select(
         "check_id",
         "check_date",
         "check_success",
@@ -195,22 +199,26 @@ def outcome_runs_of(outcomes: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> Dat
 def outcome_runs(
     checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame, width: int = ORDER_BUCKET_WIDTH
 ) -> DataFrame:
-    return outcome_runs_of(check_outcomes(checks, p2p, xp, tasks), width)
+    return outcome_runs_of(materialize(check_outcomes(checks, p2p, xp, tasks)), width)
 
 
-def daily_best_streak(
-    checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame, width: int = ORDER_BUCKET_WIDTH
-) -> DataFrame:
-    """(day, max_success_count): the longest run of successful attempts per day."""
+def best_streaks(runs: DataFrame) -> DataFrame:
+    """(day, max_success_count): the longest successful run of each day."""
     return (
-        outcome_runs(checks, p2p, xp, tasks, width)
-        .where(F.col("check_success"))
+        runs.where(F.col("check_success"))
         .groupBy("check_date")
         .agg(F.max("status_count").alias("max_success_count"))
         .select(F.col("check_date").alias("day"), "max_success_count")
     )
 
 
+def daily_best_streak(
+    checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame, width: int = ORDER_BUCKET_WIDTH
+) -> DataFrame:
+    """(day, max_success_count): the longest run of successful attempts per day."""
+    return best_streaks(outcome_runs(checks, p2p, xp, tasks, width))
+
+
 def attempt_status(
     checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame, tasks: DataFrame
 ) -> DataFrame:

@@ -44,6 +44,8 @@ SCHEMAS = {
     "recommendations": _schema(("id", L), ("peer", S), ("recommended_peer", S)),
     "xp": _schema(("id", L), ("check_id", L), ("xp_amount", I)),
     "time_tracking": _schema(("id", L), ("peer", S), ("date", D), ("time", S), ("state", I)),
+    # When each recommendation was made; a log beside the ten tables.
+    "recommendation_times": _schema(("recommendation_id", L), ("time", TS)),
     # Command inputs of the write jobs.
     "review_commands": _schema(
         ("seq", L), ("checkee", S), ("checker", S), ("task", S), ("state", S), ("time", S)

@@ -12,7 +12,7 @@ functions are thin SQL over those views, so both APIs give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlytics.plans import reports, state
 from peerlytics.sources.tables import Dataset
@@ -91,8 +91,13 @@ _FUNCTIONS = [
 
 
 def register(spark: SparkSession, ds: Dataset) -> list[str]:
-    """Register tables, derived state, reports and report functions; returns the view names."""
+    """Register tables, derived state, reports and report functions; returns the view names.
+
+    Views are plans: registering runs no job, and each query reads the tables anew.
+    """
     views = dict(ds.items())
+    outcomes = state.check_outcomes(ds.checks, ds.p2p, ds.xp, ds.tasks)
+    runs = state.outcome_runs_of(outcomes)
     views.update(
         {
             "latest_review_status": state.latest_review_status(ds.p2p),
@@ -101,9 +106,10 @@ def register(spark: SparkSession, ds: Dataset) -> list[str]:
             "latest_attempt": state.latest_attempt(ds.checks),
             "task_completion": state.task_completion(ds.checks, ds.p2p, ds.verter),
             "visits": state.visits(ds.time_tracking),
-            "check_outcomes": state.check_outcomes(ds.checks, ds.p2p, ds.xp, ds.tasks),
-            "outcome_runs": state.outcome_runs(ds.checks, ds.p2p, ds.xp, ds.tasks),
-            "daily_best_streak": state.daily_best_streak(ds.checks, ds.p2p, ds.xp, ds.tasks),
+            "check_outcomes": outcomes,
+            "latest_award": state.latest_award(ds.xp),
+            "outcome_runs": runs,
+            "daily_best_streak": state.best_streaks(runs),
             "attempt_status": state.attempt_status(ds.checks, ds.p2p, ds.verter, ds.xp, ds.tasks),
             "long_stays_all_days": state.long_stays_all_days(ds.time_tracking),
             "pair_balances": reports.pair_balances(ds.transferred_points),
@@ -116,3 +122,36 @@ def register(spark: SparkSession, ds: Dataset) -> list[str]:
     for statement in _FUNCTIONS:
         spark.sql(statement)
     return sorted(views)
+
+
+_PEER_PROFILE = """
+    WITH finished AS (
+        SELECT t.peer, count(*) AS tasks, sum(coalesce(a.xp_amount, 0)) AS xp
+        FROM task_completion t
+        JOIN latest_attempt l ON l.peer = t.peer AND l.task = t.task
+        LEFT JOIN latest_award a ON a.check_id = l.check_id
+        WHERE t.completed
+        GROUP BY t.peer)
+    SELECT p.peer,
+           coalesce(f.tasks, 0) AS tasks_completed,
+           coalesce(f.xp, 0) AS total_xp,
+           coalesce(b.points_change, 0) AS points_change,
+           d.peer IS NOT NULL AS finished_block,
+           e.peer IS NOT NULL AS came_early
+    FROM (SELECT DISTINCT nickname AS peer FROM peers WHERE nickname IS NOT NULL) p
+    LEFT JOIN finished f ON f.peer = p.peer
+    LEFT JOIN peer_balances b ON b.peer = p.peer
+    LEFT JOIN block_finishers(:block) d ON d.peer = p.peer
+    LEFT JOIN early_arrivals(:t, :n) e ON e.peer = p.peer
+"""
+
+
+def peer_profile(spark: SparkSession, ds: Dataset, block: str, t: str, n: int) -> DataFrame:
+    """One row per peer, put together in SQL from the reports.
+
+    Completed tasks and the XP of their latest attempts, the balance of points, whether the
+    peer finished ``block`` and whether they came before ``t`` at least ``n`` times.  Peers who
+    did nothing have zeros.  The views of :func:`register` stay in the session.
+    """
+    register(spark, ds)
+    return spark.sql(_PEER_PROFILE, {"block": block, "t": t, "n": n})
