@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics import sql_surface
-from peerlytics.plans import community, constraints, guards, occupancy, reports, state, writes
+from peerlytics.plans import community, constraints, deliveries, guards, occupancy, reports, state, writes
 from peerlytics.session import new_run_folder
 from peerlytics.sources import csv
 from peerlytics.sources.store import AppendLog
@@ -305,3 +305,12 @@ def peer_profile(
     spark: SparkSession, data_dir: str, block: str = BLOCK, t: str = EARLY_TIME, n: int = EARLY_N
 ) -> DataFrame:
     return sql_surface.peer_profile(spark, read_dataset(spark, data_dir), block, t, n)
+
+
+# --- deliveries --------------------------------------------------------------
+
+def refill_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill the ten tables from the raw exports in ``data_dir``; returns what was refused."""
+    exports = read_dataset(spark, data_dir)
+    log = AppendLog(spark, new_run_folder(spark, "refill_dataset"), exports)
+    return deliveries.refill(log, exports, batch_id=1)[1]

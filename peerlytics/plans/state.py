@@ -152,6 +152,11 @@ def latest_award(xp: DataFrame) -> DataFrame:
     return latest_by(xp, ["check_id"], ["id"], {"xp_amount": "xp_amount"}, where=F.col("xp_amount").isNotNull())
 
 
+def reached_success(xp_amount, max_xp):
+    """Whether XP reached 80% of the task's maximum, in whole numbers; NULL without either."""
+    return xp_amount.cast("long") * 5 >= max_xp.cast("long") * 4
+
+
 def check_outcomes(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: DataFrame) -> DataFrame:
     """(check_id, check_date, check_success) for every distinct attempt.
 
@@ -167,7 +172,7 @@ def check_outcomes(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks: Data
     )
     award = latest_award(xp)
     maxima = tasks.select(F.col("title").alias("task"), "max_xp")
-    success = F.col("xp_amount").cast("long") * 5 >= F.col("max_xp").cast("long") * 4
+    success = reached_success(F.col("xp_amount"), F.col("max_xp"))
     return (
         attempts.join(first_review, "check_id", "left")
         .join(award, "check_id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics.schema import SCHEMAS, TABLES
-from peerlytics.sources.tables import Dataset
+from peerlytics.sources.tables import Dataset, read_table, table_path
 
 BATCH = "batch_id"
 
@@ -91,3 +91,16 @@ class AppendLog:
     def has_batch(self, table: str, batch_id: int | str) -> bool:
         extra = self.appended(table)
         return extra is not None and not extra.where(F.col(BATCH) == F.lit(_tag(batch_id))).isEmpty()
+
+    def _refill_root(self, batch_id: int | str) -> str:
+        return f"{self.root}/_refills/{_tag(batch_id)}"
+
+    def write_base(self, table: str, rows: DataFrame, batch_id: int | str) -> DataFrame:
+        """Write all rows of one table for the refill ``batch_id`` and return them read back."""
+        folder = self._refill_root(batch_id)
+        rows.write.mode("overwrite").parquet(table_path(folder, table))
+        return read_table(self.spark, folder, table)
+
+    def refilled(self, base: Dataset, batch_id: int | str) -> AppendLog:
+        """The tables after a refill: ``base`` and nothing appended yet."""
+        return AppendLog(self.spark, f"{self._refill_root(batch_id)}/appended", base)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from peerlytics.functions.columns import DAY_US, is_label
 from peerlytics.plans.incremental import KeyedStateTable
-from peerlytics.plans.state import completion_flag
+from peerlytics.plans.state import completion_flag, reached_success
 from peerlytics.plans.writes import apply_review_commands
 from peerlytics.schema import START
 from peerlytics.sources.store import AppendLog
@@ -135,6 +135,69 @@ def completion_of(checks: DataFrame, table: KeyedStateTable) -> DataFrame:
     )
 
 
+def attempt_table(spark: SparkSession, path: str) -> KeyedStateTable:
+    return KeyedStateTable(
+        spark, path, ["check_id"],
+        "check_id bigint, review_state string, grader_state string, check_date date, xp_amount int",
+    )
+
+
+def start_attempt_status(
+    p2p_stream: DataFrame, verter_stream: DataFrame, xp_stream: DataFrame, table: KeyedStateTable, checkpoint: str
+):
+    """Keep what reviews, grades and XP say about each attempt current, whichever log runs ahead.
+
+    All three logs feed one aggregation keyed by attempt.  Each figure is a greatest or
+    smallest value, so late rows find their place and copies change nothing.
+    """
+    event = F.when(is_label(F.col("state")), F.struct("time", "id", "state"))
+    award = F.when(F.col("xp_amount").isNotNull(), F.struct("id", "xp_amount"))
+    facts = (
+        p2p_stream.select("check_id", event.alias("review"))
+        .unionByName(verter_stream.select("check_id", event.alias("grader")), allowMissingColumns=True)
+        .unionByName(xp_stream.select("check_id", award.alias("award")), allowMissingColumns=True)
+        .groupBy("check_id")
+        .agg(
+            F.max("review").alias("review"),
+            F.min("review.time").alias("first_review"),
+            F.max("grader").alias("grader"),
+            F.max("award").alias("award"),
+        )
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            "check_id",
+            F.col("review.state").alias("review_state"),
+            F.col("grader.state").alias("grader_state"),
+            F.to_date("first_review").alias("check_date"),
+            "award.xp_amount",
+        )
+        table.merge(
+            lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
+            changed.select("check_id"),
+        )
+
+    return for_each_batch(facts, merge, checkpoint)
+
+
+def attempt_status_of(checks: DataFrame, tasks: DataFrame, table: KeyedStateTable) -> DataFrame:
+    """The dashboard row of every attempt, those without any event included, from the maintained table."""
+    attempts = checks.select(F.col("id").alias("check_id"), "peer", "task", "date").distinct()
+    maxima = tasks.select(F.col("title").alias("task"), "max_xp")
+    return attempts.join(table.read(), "check_id", "left").join(maxima, "task", "left").select(
+        "check_id",
+        "peer",
+        "task",
+        "date",
+        "review_state",
+        "grader_state",
+        completion_flag(F.col("review_state"), F.col("grader_state")).alias("completed"),
+        "check_date",
+        reached_success(F.col("xp_amount"), F.col("max_xp")).alias("check_success"),
+    )
+
+
 # --- visits and long stays ---------------------------------------------------------------
 
 def visits_from_records(records: DataFrame) -> DataFrame:
