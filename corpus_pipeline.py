@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlytics.llm.exact_duplicates import keep_first_copies
 from peerlytics.llm.jobs import model_file
-from peerlytics.llm.mixing import evened_weights, in_mixed_order
+from peerlytics.llm.mixing import PLACES, evened_weights, in_mixed_order
 from peerlytics.llm.near_duplicates import keep_one_of_each
 from peerlytics.llm.quality import keep_good
 from peerlytics.llm.sentence_pieces import encoded
@@ -29,13 +29,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts all documents in an order that holds every source to its weight; files keep that order."""
-    return in_mixed_order(docs, evened_weights(docs))
+    """Puts all documents in an order that holds every source to its weight, and notes each one's slot and place there."""
+    return in_mixed_order(docs, evened_weights(docs), places=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encoded(docs, model_file())
+    """Token ids of every document, beside its slot and place in the mix."""
+    return encoded(docs, model_file(), keep=PLACES)
 
 
 STAGES = [
@@ -48,10 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents in `sf_dir`; each stage's result is stored in the shared folder."""
+    """Applies all stages to the documents in `sf_dir`; each stage's result is stored in the shared folder.
+
+    The token ids come in the order of the mix, which reading stored files alone would not keep.
+    """
     folder = new_run_folder(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return docs.orderBy(*PLACES)

@@ -15,6 +15,7 @@ from peerlytics.llm.numbering import numbered
 BLOCK = 16
 PERIOD = 1000
 MOST_SOURCES = 10_000
+PLACES = ("slot", "place")
 
 
 def evened_weights(documents: DataFrame, power: float = 0.5) -> dict[str, int]:
@@ -96,7 +97,11 @@ def mixed(documents: DataFrame, weights: Mapping[str, int], block: int = BLOCK)
     )
 
 
-def in_mixed_order(documents: DataFrame, weights: Mapping[str, int], block: int = BLOCK) -> DataFrame:
-    """All documents, sorted so that files written from the result hold the mix in their order."""
+def in_mixed_order(documents: DataFrame, weights: Mapping[str, int], block: int = BLOCK, places: bool = False) -> DataFrame:
+    """All documents, sorted so that files written from the result hold the mix in their order.
+
+    Reading such files again may give their rows in another order. With `places`, the columns `slot`
+    and `place` come last, and sorting by them brings the mix back.
+    """
     order = mixed(documents, weights, block).select("doc_id", "slot", "place")
-    return documents.join(order, "doc_id").orderBy("slot", "place").select(documents.columns)
+    return documents.join(order, "doc_id").orderBy("slot", "place").select(*documents.columns, *(PLACES if places else ()))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -313,12 +313,13 @@ def piece_table(model_file: str) -> PieceTable:
         return PieceTable(file.read())
 
 
-def encoded(documents: DataFrame, model_file: str) -> DataFrame:
+def encoded(documents: DataFrame, model_file: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: `doc_id`, token ids `tokens`, `n_tokens`, and whether the text comes back from them.
 
     The driver reads the model file; tasks get its pieces with the job. Null and empty texts have no
     tokens. `restored` is false only for texts with the character U+2581, which the model reads as a
-    space. Texts are encoded whole, rows in any number and order; other columns aren't looked at.
+    space. Texts are encoded whole, rows in any number and order; the columns named in `keep` come last, as
+    they are, and others aren't looked at.
     """
     table = piece_table(model_file)
 
@@ -337,10 +338,13 @@ def encoded(documents: DataFrame, model_file: str) -> DataFrame:
                     ])
                 tokens = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), tokens, pa.array(counts), pa.array(same)], ["doc_id", "tokens", "n_tokens", "restored"]
+                    [piece.column("doc_id"), tokens, pa.array(counts), pa.array(same), *(piece.column(c) for c in keep)],
+                    ["doc_id", "tokens", "n_tokens", "restored", *keep],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, tokens array<int>, n_tokens long, restored boolean")
+    kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
+    schema = f"doc_id long, tokens array<int>, n_tokens long, restored boolean{kept}"
+    return documents.select("doc_id", "text", *keep).mapInArrow(encode, schema)
 
 
 def decoded(rows: DataFrame, model_file: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from peerlytics.llm import jobs, language_model, mixing, quality, sentence_pieces, sharding, templates, url_filter
 from peerlytics.llm.chats import digests, formatted
 from peerlytics.llm.exact_duplicates import exact_duplicates, keep_first_copies
@@ -181,6 +182,17 @@ def test_mixing_keeps_documents(documents):
     assert mixing.mixed(documents.limit(0), mixing.evened_weights(documents.limit(0))).count() == 0
 
 
+def test_tokens_come_in_mixed_order(spark, tmp_path):
+    rng = random.Random(3)  # made-up texts; one source fills the first files
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(20 + i % 90)), "ab"[i >= 300]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    documents.repartitionByRange(6, "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    order = mixing.mixed(documents, mixing.evened_weights(documents)).orderBy("slot", "place").collect()
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [(r.doc_id, r.slot, r.place) for r in found] == [(r.doc_id, r.slot, r.place) for r in order]
+
+
 def test_urls(spark):
     # Made-up addresses.
     urls = {
