@@ -1,7 +1,8 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark and mapped by workers.
+"""An interpolated modified Kneser-Ney model of word triples, counted in Spark and mapped by workers.
 
-Counting deals word pairs out by their first word. Each shard ends as one file of sorted hashes with
-their counts in the shared folder. Scoring tasks map these files into memory and look up a whole
+Counting deals word triples out by their first two words, and then word pairs by their first word. A
+pair counts once for each word met before it; at the start of a text, where no word is, it counts as
+often as it occurs. Each shard ends as one file of sorted hashes with their counts in the shared folder. Scoring tasks map these files into memory and look up a whole
 batch of texts at once, in sorted order, so a worker holds only the pages in use.
 """
 
@@ -56,6 +57,7 @@ class Model(NamedTuple):
     tokens: int
     documents: int
     vocabulary: int
+    triple_discounts: Discounts
     pair_discounts: Discounts
     word_discounts: Discounts
     pair_kinds: int
@@ -63,7 +65,7 @@ class Model(NamedTuple):
 
 
 def trained(documents: DataFrame, folder: str) -> Model:
-    """Counts the words and word pairs of every text, writes the model's files to `folder` and returns it.
+    """Counts the words, word pairs and word triples of every text, writes the model's files to `folder` and returns it.
 
     A null text counts as an empty one. The folder must be one that all executors and the driver reach.
     """
@@ -71,19 +73,20 @@ def trained(documents: DataFrame, folder: str) -> Model:
     shards = 1 << max(4, int(size // SHARD_BYTES).bit_length())
     filesystem, path = FileSystem.from_uri(folder)
     filesystem.create_dir(path)
-    pairs = documents.select("text").mapInArrow(_pair_counter(shards), _PAIRS)
+    triples = documents.select("text").mapInArrow(_triple_counter(shards), _RUNS)
+    pairs = triples.repartition("shard").sortWithinPartitions("shard").mapInArrow(_triple_merger(folder, shards), _RUNS)
     merged = pairs.repartition("shard").sortWithinPartitions("shard").mapInArrow(_pair_merger(folder, shards), _WORDS)
     merged = materialize(merged)
     ends = merged.where("shard IS NOT NULL").repartition("shard").sortWithinPartitions("shard")
     kinds = ends.mapInArrow(_word_merger(folder), "facts string")
-    total = lambda rows: np.sum([json.loads(r["facts"]) for r in rows] or [[0] * 8], axis=0).tolist()
-    counted = total(merged.where("shard IS NULL").select("facts").collect())  # one row of eight sums for each shard
+    total = lambda rows: np.sum([json.loads(r["facts"]) for r in rows] or [[0] * 11], axis=0).tolist()
+    counted = total(merged.where("shard IS NULL").select("facts").collect())  # one row of eleven sums for each shard
     followed = total(kinds.collect())
-    pair_discounts, word_discounts = Discounts.of(*counted[:4]), Discounts.of(*followed[:4])
+    triple_discounts, pair_discounts, word_discounts = (Discounts.of(*x[:4]) for x in (counted[6:], counted, followed))
     ones, twos, vocabulary = followed[0], followed[1], followed[4]
     taken = word_discounts.one * ones + word_discounts.two * twos + word_discounts.more * (vocabulary - ones - twos)
-    spare = taken / max(counted[5], 1) if vocabulary else 1.0
-    return Model(folder, shards, counted[4], counted[6], vocabulary, pair_discounts, word_discounts, counted[5], spare)
+    spare = taken / max(counted[4], 1) if vocabulary else 1.0
+    return Model(folder, shards, counted[10], counted[5], vocabulary, triple_discounts, pair_discounts, word_discounts, counted[4], spare)
 
 
 def scored(documents: DataFrame, model: Model) -> DataFrame:
@@ -98,8 +101,8 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
         files = _mapped(model.folder, model.shards)
         for batch in batches:
             for piece in slices(batch, "text"):
-                rows, before, tokens = _with_ends(*words(piece.column("text")))
-                logs, base, known = _probabilities(model, files, before, tokens)
+                rows, earlier, before, tokens = _with_ends(*words(piece.column("text")))
+                logs, base, known = _probabilities(model, files, earlier, before, tokens)
                 n = piece.num_rows
                 sums = [np.bincount(rows, x, n) for x in (np.ones(len(rows)), known, base, logs)]
                 values = [*(sums[i].astype(np.int64) for i in (0, 1)), np.full(n, model.tokens), *sums[2:]]
@@ -125,19 +128,28 @@ def cross_scored(documents: DataFrame) -> DataFrame:
 
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
-_PAIRS = "shard int, firsts binary, runs binary, seconds binary, counts binary"
+_RUNS = "shard int, firsts binary, beside binary, runs binary, seconds binary, counts binary, facts string"
 _WORDS = "shard int, words binary, counts binary, facts string"
 
 
-def _with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token its text's number, the token before it, and itself; each text ends with an end."""
+def _with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every token its text's number, the two tokens before it, and itself; each text ends with an end."""
     rows = np.repeat(np.arange(len(counts)), counts + 1)
     tokens = np.full(len(rows), _END)
     tokens[np.arange(len(hashes)) + np.repeat(np.arange(len(counts)), counts)] = hashes
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
-    before[np.cumsum(counts + 1) - counts - 1] = _START
-    return rows, before, tokens
+    starts = np.cumsum(counts + 1) - counts - 1
+    before[starts] = _START
+    earlier = np.empty_like(before)
+    earlier[1:] = before[:-1]
+    earlier[starts] = _START
+    return rows, earlier, before, tokens
+
+
+def _contexts(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for two words in a row, which then stands as the first word of a pair."""
+    return mix(mix(earlier) + before)
 
 
 def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
@@ -157,20 +169,25 @@ def _shard_bounds(shards: int) -> np.ndarray:
     return (np.arange(1, shards, dtype=np.uint64) << _U(64 - (shards.bit_length() - 1)))
 
 
-def _pair_counter(shards: int):
-    def emit(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        before, tokens = (np.concatenate(x) for x in zip(*held))
-        _, first, counts = _summed(_pair_keys(before, tokens), np.ones(len(tokens), dtype=np.uint32))
-        order = np.argsort(before[first], kind="stable")
-        before, tokens, counts = before[first][order], tokens[first][order], counts[order].astype(np.uint32)
-        cuts = [0, *np.searchsorted(before, _shard_bounds(shards)).tolist(), len(before)]
-        parts = []
-        for shard in range(shards):
-            part = slice(cuts[shard], cuts[shard + 1])
-            if cuts[shard] < cuts[shard + 1]:
-                firsts, runs = np.unique(before[part], return_counts=True)
-                parts.append((shard, *(x.tobytes() for x in (firsts, runs.astype(np.uint32), tokens[part], counts[part]))))
-        yield _batch(parts, _PAIRS)
+def _dealt(firsts: np.ndarray, beside: np.ndarray, seconds: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row for each shard of distinct pairs, with one number `beside` each first."""
+    order = np.argsort(firsts, kind="stable")
+    firsts, beside, seconds, counts = (x[order].astype(np.uint64) for x in (firsts, beside, seconds, counts))
+    cuts = [0, *np.searchsorted(firsts, _shard_bounds(shards)).tolist(), len(firsts)]
+    parts = []
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            each, at, runs = np.unique(firsts[a:b], return_index=True, return_counts=True)
+            parts.append((shard, *(x.tobytes() for x in (each, beside[a:b][at], runs.astype(np.uint32), seconds[a:b], counts[a:b])), None))
+    return _batch(parts, _RUNS)
+
+
+def _triple_counter(shards: int):
+    def emit(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        earlier, before, tokens = (np.concatenate(x) for x in zip(*held))
+        contexts = _contexts(earlier, before)
+        _, at, counts = _summed(_pair_keys(contexts, tokens), np.ones(len(tokens), dtype=np.int64))
+        return _dealt(contexts[at], before[at], tokens[at], counts, shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -179,10 +196,10 @@ def _pair_counter(shards: int):
                 held.append(_with_ends(*words(piece.column("text")))[1:])
                 size += len(held[-1][0])
                 if size > PAIRS_AT_ONCE:
-                    yield from emit(held)
+                    yield emit(held)
                     held, size = [], 0
         if held:
-            yield from emit(held)
+            yield emit(held)
 
     return count
 
@@ -218,6 +235,50 @@ def _kinds(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
 
 
+def _tallies(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct firsts, the sums of their counts, and how many of these are one, two, and three or more."""
+    contexts, which = np.unique(firsts, return_inverse=True)
+    totals = np.bincount(which, counts, len(contexts)).astype(np.uint64)
+    return contexts, totals, *(np.bincount(which[np.minimum(counts, 3) == k], minlength=len(contexts)).astype(np.uint32) for k in (1, 2, 3))
+
+
+def _counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys with counts of a byte each, and the keys and counts that need more."""
+    large = counts >= 255
+    return keys, np.minimum(counts, 255).astype(np.uint8), keys[large], counts[large].astype(np.uint64)
+
+
+def _triple_merger(folder: str, shards: int):
+    def pairs(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        firsts, seconds, kinds, uses = (np.concatenate(x) for x in zip(*held))
+        each, which = np.unique(firsts, return_inverse=True)
+        used = np.bincount(which, uses, len(each))
+        _, at, kinds = _summed(_pair_keys(firsts, seconds), kinds)
+        return _dealt(firsts[at], used[which[at]], seconds[at], kinds, shards)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for shard, rows in _by_shard(batches, ["firsts", "beside", "runs", "seconds", "counts"]):
+            runs = _joined(rows, 2, np.uint32)
+            contexts, middles = (np.repeat(_joined(rows, i, np.uint64), runs) for i in (0, 1))
+            seconds = _joined(rows, 3, np.uint64)
+            keys, at, counts = _summed(_pair_keys(contexts, seconds), _joined(rows, 4, np.uint64).astype(np.int64))
+            contexts, middles, seconds = contexts[at], middles[at], seconds[at]
+            inner = middles != _START
+            _store(folder, f"triples-{shard}", *_counts(keys[inner], counts[inner]), *_tallies(contexts[inner], counts[inner]))
+            facts = [0] * 6 + [*_kinds(counts[inner]), int(counts.sum())]
+            yield _batch([(-1, None, None, None, None, None, json.dumps(facts))], _RUNS)
+            held.append((middles, seconds, np.where(inner, 1, counts), counts))
+            size += len(keys)
+            if size > PAIRS_AT_ONCE:
+                yield pairs(held)
+                held, size = [], 0
+        if held:
+            yield pairs(held)
+
+    return merge
+
+
 def _pair_merger(folder: str, shards: int):
     def ends(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         seconds, _, counts = _summed(*(np.concatenate(x) for x in zip(*held)))
@@ -227,18 +288,18 @@ def _pair_merger(folder: str, shards: int):
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for shard, rows in _by_shard(batches, ["firsts", "runs", "seconds", "counts"]):
-            firsts = np.repeat(_joined(rows, 0, np.uint64), _joined(rows, 1, np.uint32))
-            seconds = _joined(rows, 2, np.uint64)
-            keys, at, counts = _summed(_pair_keys(firsts, seconds), _joined(rows, 3, np.uint32).astype(np.int64))
+        for shard, rows in _by_shard(batches, ["firsts", "beside", "runs", "seconds", "counts", "facts"]):
+            if shard < 0:
+                yield _batch([(None, None, None, row[5]) for row in rows], _WORDS)
+                continue
+            each, uses = _joined(rows, 0, np.uint64), _joined(rows, 1, np.uint64)
+            firsts, seconds = np.repeat(each, _joined(rows, 2, np.uint32)), _joined(rows, 3, np.uint64)
+            keys, at, counts = _summed(_pair_keys(firsts, seconds), _joined(rows, 4, np.uint64).astype(np.int64))
             firsts, seconds = firsts[at], seconds[at]
-            contexts, which = np.unique(firsts, return_inverse=True)
-            totals = np.bincount(which, counts, len(contexts)).astype(np.uint64)
-            followers = [np.bincount(which[np.minimum(counts, 3) == k], minlength=len(contexts)).astype(np.uint32) for k in (1, 2, 3)]
-            large = counts >= 255
-            _store(folder, f"pairs-{shard}", keys, np.minimum(counts, 255).astype(np.uint8), keys[large], counts[large].astype(np.uint64), contexts, totals, *followers)
-            starts = int(totals[contexts == _START].sum())
-            facts = [*_kinds(counts), int(counts.sum()), len(counts), starts, 0]
+            contexts, *tallies = _tallies(firsts, counts)
+            used = np.bincount(np.searchsorted(contexts, each), uses, len(contexts)).astype(np.uint64)
+            _store(folder, f"pairs-{shard}", *_counts(keys, counts), contexts, *tallies, used)
+            facts = [*_kinds(counts), len(counts), int(used[contexts == _START].sum())] + [0] * 5
             yield _batch([(None, None, None, json.dumps(facts))], _WORDS)
             held.append(_summed(seconds, np.ones(len(seconds), dtype=np.int64))[::2])
             size += len(held[-1][0])
@@ -256,12 +317,13 @@ def _word_merger(folder: str):
         for shard, rows in _by_shard(batches, ["words", "counts"]):
             seconds, _, counts = _summed(_joined(rows, 0, np.uint64), _joined(rows, 1, np.uint32).astype(np.int64))
             _store(folder, f"words-{shard}", seconds, counts.astype(np.uint64))
-            yield _batch([(json.dumps([*_kinds(counts), len(counts), 0, 0, 0]),)], "facts string")
+            yield _batch([(json.dumps([*_kinds(counts), len(counts)] + [0] * 6),)], "facts string")
 
     return merge
 
 
-_PAIR_FILE = (np.uint64, np.uint8, np.uint64, np.uint64, np.uint64, np.uint64, np.uint32, np.uint32, np.uint32)
+_TRIPLE_FILE = (np.uint64, np.uint8, np.uint64, np.uint64, np.uint64, np.uint64, np.uint32, np.uint32, np.uint32)
+_PAIR_FILE = (*_TRIPLE_FILE, np.uint64)
 _WORD_FILE = (np.uint64, np.uint64)
 
 
@@ -299,13 +361,13 @@ def _map(filesystem: FileSystem, path: str, kinds: tuple) -> list[np.ndarray]:
 
 
 @functools.lru_cache(maxsize=1)
-def _mapped(folder: str, shards: int) -> tuple[dict, dict]:
+def _mapped(folder: str, shards: int) -> tuple[dict, dict, dict]:
     filesystem, path = FileSystem.from_uri(folder)
     from pyarrow.fs import FileSelector
 
     names = {x.base_name for x in filesystem.get_file_info(FileSelector(path))}
     load = lambda stem, kinds: {i: _map(filesystem, f"{path}/{stem}-{i}", kinds) for i in range(shards) if f"{stem}-{i}" in names}
-    return load("pairs", _PAIR_FILE), load("words", _WORD_FILE)
+    return load("triples", _TRIPLE_FILE), load("pairs", _PAIR_FILE), load("words", _WORD_FILE)
 
 
 def _looked_up(keys: np.ndarray, shards: int, files: dict, at: int, values: tuple[int, ...]) -> list[np.ndarray]:
@@ -322,24 +384,28 @@ def _looked_up(keys: np.ndarray, shards: int, files: dict, at: int, values: tupl
     return out
 
 
-def _probabilities(model: Model, files: tuple[dict, dict], before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+def _refined(shards: int, files: dict, d: Discounts, contexts: np.ndarray, tokens: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chances of tokens after their contexts, from those after `shorter` contexts; these stay where a context is new."""
+    seen, which = np.unique(contexts, return_inverse=True)
+    totals, ones, twos, more = _looked_up(seen, shards, files, 4, (5, 6, 7, 8))
+    left = np.where(totals > 0, (d.one * ones + d.two * twos + d.more * more) / np.maximum(totals, 1), 1.0)
+    keys, run = np.unique(_pair_keys(contexts, tokens), return_inverse=True)
+    (counts,) = _looked_up(keys, shards, files, 0, (1,))
+    large = np.flatnonzero(counts == 255)
+    (counts[large],) = _looked_up(keys[large], shards, files, 2, (3,))
+    return ((counts - d.taken(counts))[run]) / np.maximum(totals, 1)[which] + left[which] * shorter
+
+
+def _probabilities(model: Model, files: tuple[dict, dict, dict], earlier: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     """For every token the model's log10 probability, that of single words, and whether it was in training."""
-    pair_files, word_files = files
-    seen, which = np.unique(np.concatenate([before, tokens]), return_inverse=True)
-    first, second = which[: len(before)], which[len(before) :]
-    totals, ones, twos, more = _looked_up(seen, model.shards, pair_files, 4, (5, 6, 7, 8))
+    triple_files, pair_files, word_files = files
+    seen, which = np.unique(tokens, return_inverse=True)
+    (uses,) = _looked_up(seen, model.shards, pair_files, 4, (9,))
     (kinds,) = _looked_up(seen, model.shards, word_files, 0, (1,))
     word = np.maximum(kinds - model.word_discounts.taken(kinds), 0) / max(model.pair_kinds, 1) + model.spare / (model.vocabulary + 1)
-    d = model.pair_discounts
-    left = np.where(totals > 0, (d.one * ones + d.two * twos + d.more * more) / np.maximum(totals, 1), 1.0)
-
-    keys, pair = np.unique(_pair_keys(before, tokens), return_inverse=True)
-    (counts,) = _looked_up(keys, model.shards, pair_files, 0, (1,))
-    large = np.flatnonzero(counts == 255)
-    (counts[large],) = _looked_up(keys[large], model.shards, pair_files, 2, (3,))
-    counts = counts[pair]
-    chance = (counts - d.taken(counts)) / np.maximum(totals[first], 1) + left[first] * word[second]
+    chance = _refined(model.shards, pair_files, model.pair_discounts, before, tokens, word[which])
+    chance = _refined(model.shards, triple_files, model.triple_discounts, _contexts(earlier, before), tokens, chance)
 
-    single = np.where(seen == _END, model.documents, totals)[second]
+    single = np.where(seen == _END, model.documents, uses)[which]
     base = np.log10((single + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1)))
     return np.log10(chance), base, (single > 0).astype(np.float64)

@@ -126,8 +126,13 @@ def test_more_weight_moves_rows_only_into_its_subtree(spark):
 
 def test_language_model(documents, texts):
     learned = {i: plain_words(t) for i, t in texts.items() if zlib.crc32(str(i).encode()) % 10}
-    pairs = Counter(p for w in learned.values() for p in zip(["<start>", *w], [*w, "<end>"]))
-    single = Counter(b for (_, b), n in pairs.items() for _ in range(n))
+    runs = lambda w: list(zip(["<start>", "<start>", *w], ["<start>", *w], [*w, "<end>"]))
+    every = Counter(p for w in learned.values() for p in runs(w))
+    single = Counter(c for (_, _, c), n in every.items() for _ in range(n))
+    triples = {p: n for p, n in every.items() if p[1] != "<start>"}
+    pairs = Counter()
+    for (_, b, c), n in every.items():
+        pairs[b, c] += n if b == "<start>" else 1
     followed = Counter(b for _, b in pairs)
     def discounts(counts):
         n = Counter(counts.values())
@@ -136,10 +141,12 @@ def test_language_model(documents, texts):
         y = n[1] / (n[1] + 2 * n[2])
         return [0] + [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k) for k in (1, 2, 3)]
 
-    d, e = discounts(pairs), discounts(followed)
+    d, e, f = discounts(pairs), discounts(followed), discounts(triples)
     after = defaultdict(list)
     for (a, _), n in pairs.items():
         after[a].append(n)
+    for (a, b, _), n in triples.items():
+        after[a, b].append(n)
     spare = sum(e[min(n, 3)] for n in followed.values()) / len(pairs)
 
     def chance(a, b):
@@ -150,6 +157,14 @@ def test_language_model(documents, texts):
         n, total = pairs[a, b], sum(after[a])
         return (n - d[min(n, 3)]) / total + sum(d[min(k, 3)] for k in after[a]) / total * word
 
+    def longer(a, b, c):
+        if (a, b) not in after:
+            return chance(b, c)
+        n, total = triples.get((a, b, c), 0), sum(after[a, b])
+        return (n - f[min(n, 3)]) / total + sum(f[min(k, 3)] for k in after[a, b]) / total * chance(b, c)
+
+    a, b = next(p[:2] for p in triples)
+    assert math.isclose(sum(longer(a, b, c) for c in [*followed, "<new>"]), 1, abs_tol=1e-9)
     assert math.isclose(sum(chance("one", b) for b in [*followed, "<new>"]), 1, abs_tol=1e-9)
     total = sum(single.values())
     found = by_id(language_model.cross_scored(documents))
@@ -158,7 +173,7 @@ def test_language_model(documents, texts):
         r, tokens = found[i], [*w, "<end>"]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i not in learned, len(tokens), sum(x in single for x in tokens), total)
         assert math.isclose(r.base_score, sum(math.log10((single[x] + 0.1) / (total + 0.1 * (len(single) + 1))) for x in tokens), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in zip(["<start>", *w], tokens)), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(longer(*p)) for p in runs(w)), rel_tol=1e-9)
     assert language_model.cross_scored(documents.limit(0)).count() == 0
 
 
