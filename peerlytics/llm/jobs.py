@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics.llm import (
+    collocations,
     exact_duplicates,
     language_model,
     mixing,
@@ -16,7 +17,9 @@ from peerlytics.llm import (
     quality,
     sentence_pieces,
     sharding,
+    sim_hash,
     url_filter,
+    whitening,
 )
 
 PIECES = "piece_bpe_32k.model"
@@ -75,3 +78,19 @@ def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is a good one."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four directions of largest variance, in units of its deviation there."""
+    found = whitening.whitened(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most strikingly."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def group_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints, from runs of four words, differ in four bits or fewer."""
+    return sim_hash.similar_fingerprints(_table(spark, folder, "documents"), size=4)
