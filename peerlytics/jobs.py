@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics import sql_surface
-from peerlytics.plans import community, constraints, deliveries, guards, occupancy, reports, state, writes
+from peerlytics.plans import community, constraints, deliveries, guards, occupancy, repairs, reports, state, summaries, writes
 from peerlytics.session import new_run_folder
 from peerlytics.sources import csv
 from peerlytics.sources.store import AppendLog
@@ -33,6 +33,13 @@ STREAK_N = 3
 EARLY_TIME = "09:00:00"
 EARLY_N = 50
 LONG_STAY_DAY = dt.date(2024, 10, 12)
+PERIODS = (
+    (dt.date(2023, 9, 1), dt.date(2025, 8, 31)),
+    (dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    *[(dt.date(2024, m, 1), dt.date(2024, m + 1, 1) - dt.timedelta(days=1)) for m in range(1, 7)],
+    (dt.date(2024, 10, 12), dt.date(2024, 10, 12)),
+    (dt.date(2019, 1, 1), dt.date(2019, 12, 31)),
+)
 
 
 # --- derived state -----------------------------------------------------------
@@ -301,6 +308,19 @@ def campus_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.campus_occupancy(read_table(spark, data_dir, "time_tracking"))
 
 
+def friends_on_campus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.friends_on_campus(read_table(spark, data_dir, "friends"), read_table(spark, data_dir, "time_tracking"))
+
+
+def reviewer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.reviewer_rank(read_table(spark, data_dir, "p2p"), read_table(spark, data_dir, "checks"))
+
+
+def task_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return community.task_ancestry(ds.checks, ds.tasks, ds.p2p, ds.verter)
+
+
 def peer_profile(
     spark: SparkSession, data_dir: str, block: str = BLOCK, t: str = EARLY_TIME, n: int = EARLY_N
 ) -> DataFrame:
@@ -314,3 +334,28 @@ def refill_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = read_dataset(spark, data_dir)
     log = AppendLog(spark, new_run_folder(spark, "refill_dataset"), exports)
     return deliveries.refill(log, exports, batch_id=1)[1]
+
+
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest existing name or title for each one that is referred to but does not exist."""
+    return repairs.orphan_repairs(read_dataset(spark, data_dir))
+
+
+# --- stored summaries --------------------------------------------------------
+
+def review_time_quantiles(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS, output_root: str | None = None
+) -> DataFrame:
+    """Store one summary of review times per day, and answer all periods from these."""
+    folder = f"{output_root or new_run_folder(spark, 'review_time_quantiles')}/daily"
+    summaries.daily_review_times(read_table(spark, data_dir, "p2p")).write.mode("overwrite").parquet(folder)
+    return summaries.review_time_quantiles(spark.read.parquet(folder), periods)
+
+
+def reach_by_block_and_month(
+    spark: SparkSession, data_dir: str, blocks: Sequence[str] = BLOCKS, output_root: str | None = None
+) -> DataFrame:
+    """Store one summary of the peers reached per block and month, and derive all totals from these."""
+    folder = f"{output_root or new_run_folder(spark, 'reach_by_block_and_month')}/monthly"
+    summaries.monthly_reach(read_table(spark, data_dir, "checks"), blocks).write.mode("overwrite").parquet(folder)
+    return summaries.reach_by_block_and_month(spark.read.parquet(folder))

@@ -47,7 +47,7 @@ def carry(
 
     Rows are ordered by ``order`` (unique within a key).  Forward looks at
     earlier rows, ``backward=True`` at later ones; ``inclusive`` lets a row see
-    its own value.  ``out`` is NULL when no such row exists.  Key columns must
+    its own value.  ``out`` is NULL when no such row exists.  Key columns
     may be NULL; NULL keys form a group of their own.
     """
     df, keys, restore = _non_null_keys(df, list(keys))

@@ -6,6 +6,8 @@ returns a DataFrame without an order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,3 +137,71 @@ def review_circles(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     circles = components(links.select("a", "b"))
     sizes = circles.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     return circles.join(sizes, "component").select(F.col("node").alias("peer"), F.col("component").alias("circle"), "members")
+
+
+def reviewer_rank(p2p: DataFrame, checks: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """(peer, score): peers ranked by whose approval they earned; all scores add up to 1.
+
+    Each reviewer hands ``damping`` of their own score on to the peers they passed, in equal parts,
+    and those who passed nobody hand it to all; everyone gets an equal share of the rest.  A pair
+    counts once however often one passed the other.  Every score is within ``tolerance`` of the exact
+    one, relative to it: a change below that share of the least possible score can't add up to more.
+    """
+    passed = _reviews(p2p, checks, SUCCESS).where("reviewer != reviewed").select("reviewer", "reviewed").distinct()
+    parts = passed.groupBy("reviewer").agg((1 / F.count(F.lit(1))).alias("part"))
+    links = materialize(passed.join(parts, "reviewer"))
+    peers = links.select(F.inline(F.array(
+        F.struct(F.col("reviewer").alias("peer"), F.lit(True).alias("gives")), F.struct(F.col("reviewed").alias("peer"), F.lit(False).alias("gives"))
+    ))).groupBy("peer").agg(F.bool_or("gives").alias("gives"))
+    n = peers.count()
+    if not n:
+        return peers.select("peer", F.lit(0.0).alias("score"))
+    scores = materialize(peers.withColumn("score", F.lit(1 / n)))
+    idle = scores.where("NOT gives").count() / n  # score of those who passed nobody
+    change = 1.0
+    while change > tolerance * (1 - damping) / n:
+        earned = links.join(scores.select(F.col("peer").alias("reviewer"), "score"), "reviewer").groupBy(
+            F.col("reviewed").alias("peer")
+        ).agg(F.sum(F.col("part") * F.col("score")).alias("earned"))
+        score = F.lit((1 - damping) / n + damping * idle / n) + damping * F.coalesce("earned", F.lit(0.0))
+        scores = materialize(scores.select("peer", "gives", F.col("score").alias("before")).join(earned, "peer", "left").select(
+            "peer", "gives", "before", score.alias("score")
+        ))
+        change, idle = scores.agg(
+            F.max(F.abs(F.col("score") - F.col("before"))), F.sum(F.when(F.col("gives"), 0.0).otherwise(F.col("score")))
+        ).first()
+    return scores.select("peer", "score")
+
+
+def prerequisites(tasks: DataFrame) -> DataFrame:
+    """(task, required, steps): all direct (1) and indirect prerequisites of each task.
+
+    A chain ends at a task without a prerequisite, after one missing from ``tasks``, or before it repeats itself.
+    """
+    parents = materialize(tasks.where("parent_task IS NOT NULL").select("title", "parent_task").distinct())
+    reached = parents.select(
+        F.col("title").alias("task"), F.col("parent_task").alias("required"), F.lit(1).alias("steps"), F.array("parent_task").alias("chain")
+    )
+    found = []
+    while not reached.isEmpty():
+        found.append(reached.select("task", "required", "steps"))
+        reached = materialize(
+            reached.join(parents, F.col("required") == F.col("title"))
+            .where(~F.array_contains("chain", F.col("parent_task")))
+            .select("task", F.col("parent_task").alias("required"), (F.col("steps") + 1).alias("steps"),
+                    F.concat("chain", F.array("parent_task")).alias("chain"))
+        )
+    return reduce(DataFrame.unionByName, found, tasks.sparkSession.createDataFrame([], "task string, required string, steps int"))
+
+
+def task_ancestry(checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """(check_id, peer, task, missing_task, steps): attempts whose peer has not completed some prerequisite.
+
+    ``steps`` is 1 for the task's own prerequisite, 2 for that one's, and so on.  Dates are not compared.
+    """
+    attempts = checks.where(F.col("task").isNotNull()).select(F.col("id").alias("check_id"), "peer", "task").distinct()
+    done = state.task_completion(checks, p2p, verter).where("completed").select("peer", F.col("task").alias("required"))
+    needed = attempts.join(prerequisites(tasks), "task")
+    return needed.join(done, ["peer", "required"], "left_anti").select(
+        "check_id", "peer", "task", F.col("required").alias("missing_task"), "steps"
+    )

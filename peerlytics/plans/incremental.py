@@ -2,9 +2,9 @@
 
 Merging a batch writes only the rows of the keys that it touches, as a new
 version beside the stored ones; a reader takes each key's newest row.  Once the
-versions after the first hold more rows than it does, the table is written anew
-as the first version of the next generation, so storage and reading stay in
-proportion to the table and a small batch costs a small write.
+versions after the first hold more rows than it does, all rows are written anew
+as one version, so storage and reading stay in proportion to the table and a
+small batch costs a small write.
 
 Maintained here: the latest valid review (or grader) event per attempt, and
 per-peer task completion, which combines the latest attempt per (peer, task)
@@ -24,16 +24,19 @@ from peerlytics.functions.columns import is_label
 from peerlytics.operators.latest import latest_by
 from peerlytics.plans.state import completion_flag
 
-GENERATION, VERSION = "generation", "version"
+VERSION = "version"
 MOST_VERSIONS = 50
+MANIFESTS = 8
 
 
 class KeyedStateTable:
-    """Rows keyed by ``keys`` at ``path``, in folders ``generation=<n>/version=<n>``.
+    """Rows keyed by ``keys`` at ``path``: one folder per version, and a manifest of those that count.
 
-    Nothing about a table depends on the session's settings, so any session can
-    open it.  Merges must come one at a time.  Generations before the newest are
-    left in place for readers still at work; they may be removed once there are none.
+    A version is read only once a manifest names it, and a manifest is a single file that appears
+    whole.  So a merge that dies at any point leaves the table as it was.  Each manifest has a number;
+    the newest counts, and the oldest of the last few makes room for the next.  Nothing depends on the
+    session's settings, so any session can open a table.  Merges must come one at a time.  Versions no
+    longer named are left for readers still at work; they may be removed once there are none.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
@@ -42,53 +45,73 @@ class KeyedStateTable:
         self.keys = list(keys)
         self.schema = schema
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+    def versions(self) -> dict[int, int]:
+        """The versions that count and how many rows each has, oldest first."""
+        return self._manifest()[1]
 
-    def _versions(self) -> tuple[int, dict[int, int]]:
-        """The newest generation (0 if there is none) and how many rows each of its versions has."""
+    def _manifest(self) -> tuple[int, dict[int, int]]:
         try:
-            rows = self.spark.read.parquet(self.path)
+            written = self.spark.read.schema("number long, versions array<struct<version: long, size: long>>")
+            written = written.option("ignoreMissingFiles", True).parquet(f"{self.path}/manifests")
         except AnalysisException:
-            return 0, {}
-        counts = {(r[GENERATION], r[VERSION]): r["count"] for r in rows.groupBy(GENERATION, VERSION).count().collect()}
-        newest = max((g for g, _ in counts), default=0)
-        return newest, {v: n for (g, v), n in counts.items() if g == newest}
+            return -1, {}
+        newest = written.agg(F.max(F.struct("number", "versions")).alias("newest")).first().newest
+        return (newest.number, {v.version: v.size for v in newest.versions}) if newest else (-1, {})
 
-    def _rows(self, generation: int, versions: dict[int, int]) -> DataFrame:
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/rows/{VERSION}-{version}"
+
+    def _rows(self, versions: dict[int, int]) -> DataFrame:
+        empty = self.spark.createDataFrame([], self.schema)
         if not versions:
-            return self._empty()
-        columns = self._empty().columns
-        stored = self.spark.read.parquet(self.path).where(F.col(GENERATION) == generation)
+            return empty
+        stored = self.spark.read.schema(f"{self.schema}, {VERSION} long").parquet(*map(self._folder, versions))
         if len(versions) == 1:
-            return stored.select(*columns)
-        values = {c: c for c in columns if c not in self.keys}
-        return latest_by(stored, self.keys, [VERSION], values).select(*columns)
+            return stored.select(*empty.columns)
+        values = {c: c for c in empty.columns if c not in self.keys}
+        return latest_by(stored, self.keys, [VERSION], values).select(*empty.columns)
 
     def read(self) -> DataFrame:
-        return self._rows(*self._versions())
-
-    def _write(self, rows: DataFrame, generation: int, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{GENERATION}={generation}/{VERSION}={version}")
+        return self._rows(self.versions())
+
+    def _add(self, rows: DataFrame, number: int, beside: dict[int, int]) -> dict[int, int]:
+        """Write ``rows`` as version ``number``, then the manifest that makes it count."""
+        columns = self.spark.createDataFrame([], self.schema).columns
+        sorted_rows = rows.select(*columns, F.lit(number).cast("long").alias(VERSION)).sortWithinPartitions(*self.keys)
+        sorted_rows.write.mode("overwrite").parquet(self._folder(number))
+        versions = beside | {number: self.spark.read.parquet(self._folder(number)).count()}
+        manifest = self.spark.createDataFrame(
+            [(number, list(versions.items()))], "number long, versions array<struct<version: long, size: long>>"
+        )
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifests/slot={number % MANIFESTS}")
+        return versions
 
     def replace_all(self, rows: DataFrame) -> None:
         """Write a full snapshot (the initial load)."""
-        self._write(rows, self._versions()[0] + 1, 0)
+        self._add(rows, self._manifest()[0] + 1, {})
+
+    def put(self, rows: DataFrame) -> None:
+        """Store complete new rows, whatever their keys had before.  Stored rows are not read."""
+        number, versions = self._manifest()
+        versions = self._add(rows, number + 1, versions)
+        if len(versions) > MOST_VERSIONS or sum(versions.values()) > 2 * next(iter(versions.values())):
+            self._add(self._rows(versions), number + 2, {})
 
     def merge(self, rebuild: Callable[[DataFrame], DataFrame], touched_keys: DataFrame) -> None:
         """Write the new rows of ``touched_keys``.
 
         ``rebuild(stored_rows)`` receives the stored rows of these keys and returns
         their complete new rows.  Merging the same batch again gives the same table.
+        Files are sorted by key, so of the stored rows only those in the batch's range of
+        keys are read.
         """
-        generation, versions = self._versions()
         # Aliased, so that columns of a batch that is joined again in ``rebuild`` stay apart.
         touched = touched_keys.select(*[F.col(k).alias(k) for k in self.keys]).distinct()
-        stored = self._rows(generation, versions).join(touched, self.keys, "left_semi")
-        self._write(rebuild(stored), generation, max(versions, default=-1) + 1)
-        generation, versions = self._versions()
-        if len(versions) > MOST_VERSIONS or sum(versions.values()) > 2 * versions.get(min(versions, default=0), 0):
-            self._write(self._rows(generation, versions), generation + 1, 0)
+        first = self.keys[0]
+        low, high = touched.agg(F.min(first), F.max(first)).first()
+        if low is not None:
+            stored = self.read().where(F.col(first).between(low, high))
+            self.put(rebuild(stored.join(touched, self.keys, "left_semi")))
 
 
 def _latest_event_rows(events: DataFrame) -> DataFrame:

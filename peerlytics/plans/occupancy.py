@@ -68,3 +68,52 @@ def campus_occupancy(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH)
         F.col("peak.level").alias("peak_peers"),
         (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(secs=-F.col("peak.earliest"))).alias("peak_time"),
     )
+
+
+def presence(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """(peer, day, since, until): when each peer was on campus on each day, in seconds of the day, without overlaps.
+
+    Stays are those of :func:`campus_occupancy`; one that passes midnight has a row on each of its days.
+    """
+    entry = F.floor(moment_us(F.col("date"), F.col("time")) / US_PER_SECOND)
+    stays = visits(time_tracking, width).where("duration_us > 0").select(
+        "peer", entry.alias("start"), (entry + F.floor(F.col("duration_us") / US_PER_SECOND)).alias("end")
+    )
+    days = F.sequence(F.floor(F.col("start") / SECONDS_PER_DAY), F.floor((F.col("end") - 1) / SECONDS_PER_DAY))
+    daily = stays.distinct().withColumn("number", F.explode(days))
+    midnight = F.col("number") * SECONDS_PER_DAY
+    edge = lambda second, change: F.struct(second.cast("int").alias("second"), F.lit(change).alias("change"))
+    first = F.greatest(F.col("start") - midnight, F.lit(0))
+    last = F.least(F.col("end") - midnight, F.lit(SECONDS_PER_DAY))
+    edges = daily.select("peer", "number", F.inline(F.array(edge(first, 1), edge(last, -1))))
+    edges = edges.groupBy("peer", "number", "second").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("peer", "number").orderBy("second")
+    level = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    levels = edges.withColumn("level", level)
+    turns = levels.where((F.col("level") > 0) != (F.col("level") > F.col("change")))
+    spans = turns.withColumn("until", F.lead("second").over(order)).where("level > 0")
+    return spans.select("peer", F.date_from_unix_date(F.col("number").cast("int")).alias("day"), F.col("second").alias("since"), "until")
+
+
+def friends_on_campus(friends: DataFrame, time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """(peer1, peer2, shared_us): how long two friends were on campus at the same time; peer1 is first by code point.
+
+    A friendship counts once however often and in whichever direction it is listed.  Friends who
+    never met on campus are absent.  Only the presence of one day meets at a time.
+    """
+    pairs = friends.where("peer1 != peer2").select(
+        F.least("peer1", "peer2").alias("peer1"), F.greatest("peer1", "peer2").alias("peer2")
+    ).distinct()
+    # Befriended peers alone are paired with their exits.
+    named = pairs.select(F.explode(F.array("peer1", "peer2")).alias("peer")).distinct()
+    spans = materialize(presence(time_tracking.join(named, "peer", "left_semi"), width))
+    side = lambda n: spans.select(F.col("peer").alias(f"peer{n}"), "day", F.col("since").alias(f"since{n}"), F.col("until").alias(f"until{n}"))
+    shared = F.least("until1", "until2") - F.greatest("since1", "since2")
+    return (
+        pairs.join(side(1), "peer1")
+        .join(side(2), ["peer2", "day"])
+        .select("peer1", "peer2", shared.alias("seconds"))
+        .where("seconds > 0")
+        .groupBy("peer1", "peer2")
+        .agg((F.sum("seconds") * US_PER_SECOND).alias("shared_us"))
+    )

@@ -130,53 +130,6 @@ def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[st
     to the pair grid.  Any number of blocks may be listed.
     """
     unique = list(dict.fromkeys(blocks))
-    if not unique:
-        return checks.sparkSession.createDataFrame([], "block string, peer string")
-    finals = reduce(DataFrame.unionByName, [state.block_final_task(tasks, b) for b in unique])
-    finals = finals.select("block", F.col("title").alias("task"))
-    relevant = checks.join(finals.select("task").distinct(), "task", "left_semi")
-    done = _completions(relevant, p2p, verter)
-    return done.join(finals, "task").select("block", "peer").distinct()
-
-
-def _start_flags(checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
-    """(peer, s0, s1, ...): one pass over the attempts computes every block flag."""
-    return (
-        checks.where(F.col("peer").isNotNull())
-        .groupBy("peer")
-        .agg(*[F.bool_or(starts_with(F.col("task"), b)).alias(f"s{i}") for i, b in enumerate(blocks)])
-    )
-
-
-def _roster_flags(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
-    roster = peers.select(F.col("nickname").alias("peer")).where(F.col("peer").isNotNull()).distinct()
-    flags = _start_flags(checks, blocks)
-    return roster.join(flags, "peer", "left").select(
-        "peer", *[F.coalesce(F.col(f"s{i}"), F.lit(False)).alias(f"s{i}") for i in range(len(blocks))]
-    )
-
-
-def block_overlap(peers: DataFrame, checks: DataFrame, block1: str, block2: str) -> DataFrame:
-    """One row of truncated percentages of all peers: started block 1, block 2, both, neither."""
-    flags = _roster_flags(peers, checks, [block1, block2])
-    n = F.count(F.lit(1))
-    a, b = F.col("s0"), F.col("s1")
-    return flags.agg(
-        truncated_percent(F.count_if(a), n).alias("started_block1"),
-        truncated_percent(F.count_if(b), n).alias("started_block2"),
-        truncated_percent(F.count_if(a & b), n).alias("started_both_blocks"),
-        truncated_percent(F.count_if(~a & ~b), n).alias("didnt_start_any_block"),
-    )
-
-
-def block_overlap_pairs(peers: DataFrame, checks: DataFrame, blocks: Sequence[str]) -> DataFrame:
-    """block_overlap for every ordered pair of listed blocks, equal pairs included.
-
-    One pass over the attempts gives each peer a bit mask of the blocks it
-    started; peers are then counted per mask (at most one row per distinct
-    mask), and only that small table is expanded to the pair grid.
-    """
-    unique = list(dict.fromkeys(blocks))
     if not unique:
         return checks.sparkSession.createDataFrame(
             [],

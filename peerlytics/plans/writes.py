@@ -10,8 +10,9 @@ lazy plan never re-reads its own appends.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,6 +197,7 @@ def apply_presence(log: AppendLog, commands: DataFrame, batch_id: int | str, wit
 
 # --- review commands -----------------------------------------------------------------
 
+PEERS_AT_ONCE = 500
 REPLAY_SCHEMA = (
     "seq long, checkee string, checker string, task string, state string, at timestamp_ntz, "
     "accepted boolean, reason string, stored_check long, created_by long"
@@ -220,54 +222,42 @@ def peer_task_state(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> Dat
     return latest.join(review, "check_id", "left").join(grader, "check_id", "left")
 
 
-def _replay_commands(commands: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-    """Apply the commands of a group of checkees in seq order against their task states.
+def _replay(checkee: str, commands: list[dict], states: list[dict]) -> Iterator[tuple]:
+    """Apply one peer's commands in seq order against the peer's task states; yields rows of REPLAY_SCHEMA.
 
-    Commands of different checkees never read each other's state, so one call
-    can replay many checkees: state is keyed by (checkee, task).  Order keys
-    compare stored rows (0, id) below new rows (1, seq), because new ids are
-    numbered above the stored ones in seq order.  Works on plain Python lists.
+    Order keys compare stored rows (0, id) below new rows (1, seq), because new
+    ids are numbered above the stored ones in seq order.
     """
     latest = {}
-    st = {c: states[c].tolist() for c in states.columns}
-    for peer, task, check_id, date, rev_time, rev_id, rev_state, grader_state in zip(
-        st["peer"], st["task"], st["check_id"], st["date"], st["rev_time"], st["rev_id"], st["rev_state"], st["grader_state"]
-    ):
-        review = None
-        if isinstance(rev_state, str):
-            review = (pd.Timestamp(rev_time), (0, int(rev_id)), rev_state)
-        latest[(peer, task)] = {
-            "date": pd.Timestamp(date), "order": (0, int(check_id)), "stored": int(check_id),
-            "created_by": None, "review": review, "grader": grader_state if isinstance(grader_state, str) else None,
+    for s in states:
+        review = (s["rev_time"], (0, s["rev_id"]), s["rev_state"]) if s["rev_state"] is not None else None
+        latest[s["task"]] = {
+            "date": s["date"], "order": (0, s["check_id"]), "stored": s["check_id"],
+            "created_by": None, "review": review, "grader": s["grader_state"],
         }
 
-    def completed(key) -> bool:
-        s = latest.get(key)
+    def completed(task: str) -> bool:
+        s = latest.get(task)
         return bool(s and s["review"] and s["review"][2] == SUCCESS and s["grader"] in (None, SUCCESS))
 
-    cmd = {c: commands[c].tolist() for c in commands.columns}
-    order = sorted(range(len(cmd["seq"])), key=cmd["seq"].__getitem__)
-    columns = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
-    out = {c: [] for c in columns}
-    for i in order:
-        seq, task, label, at = int(cmd["seq"][i]), cmd["task"][i], cmd["state"][i], pd.Timestamp(cmd["at"][i])
-        checkee = cmd["checkee"][i]
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        seq, task, label, at = c["seq"], c["task"], c["state"], c["at"]
         accepted, reason, stored_check, created_by = False, None, None, None
         if label not in STATES:
             reason = "state is not one of Start, Success, Failure"
         elif label == START:
-            parent = cmd["parent_task"][i]
-            if isinstance(parent, str) and not completed((checkee, parent)):
+            parent = c["parent_task"]
+            if parent is not None and not completed(parent):
                 reason = f"prerequisite {parent} is not completed"
             else:
                 accepted, created_by = True, seq
-                mine = {"date": pd.Timestamp(cmd["as_of"][i]), "order": (1, seq), "stored": None,
+                mine = {"date": c["as_of"], "order": (1, seq), "stored": None,
                         "created_by": seq, "review": (at, (1, seq), START), "grader": None}
-                old = latest.get((checkee, task))
+                old = latest.get(task)
                 if old is None or (mine["date"], mine["order"]) > (old["date"], old["order"]):
-                    latest[(checkee, task)] = mine
+                    latest[task] = mine
         else:
-            target = latest.get((checkee, task))
+            target = latest.get(task)
             if target is None:
                 reason = "no attempt of the peer at the task"
             elif target["review"] is None or target["review"][2] != START:
@@ -276,13 +266,19 @@ def _replay_commands(commands: pd.DataFrame, states: pd.DataFrame) -> pd.DataFra
                 accepted, stored_check, created_by = True, target["stored"], target["created_by"]
                 if (at, (1, seq)) > target["review"][:2]:
                     target["review"] = (at, (1, seq), label)
-        for c, v in zip(
-            columns,
-            (seq, checkee, cmd["checker"][i], task, label, at, accepted, reason, stored_check, created_by),
-        ):
-            out[c].append(v)
-    # Nullable ids stay Python objects so that Arrow maps None to NULL without a float detour.
-    return pd.DataFrame({c: pd.Series(v, dtype=object) if c in ("stored_check", "created_by") else v for c, v in out.items()})
+        yield seq, checkee, c["checker"], task, label, at, accepted, reason, stored_check, created_by
+
+
+def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay peer after peer; a row holds all commands and task states of one peer."""
+    types = {"long": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "boolean": pa.bool_()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in REPLAY_SCHEMA.split(", "))])
+    for batch in batches:
+        for start in range(0, batch.num_rows, PEERS_AT_ONCE):
+            peers = batch.slice(start, PEERS_AT_ONCE).to_pylist()
+            rows = [row for p in peers for row in _replay(p["checkee"], p["commands"], p["states"] or [])]
+            columns = zip(*rows) if rows else [[] for _ in schema]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def review_command_replay(
@@ -292,41 +288,28 @@ def review_command_replay(
     verter: DataFrame,
     tasks: DataFrame,
     as_of: dt.date,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Decide every review command (seq, checkee, checker, task, state, time) in seq order.
 
     All state a command reads belongs to its checkee (attempts, their review and
-    grader events), so commands are grouped by checkee and replayed together
-    with that peer's task states; different checkees run in parallel.  Groups
-    are hash buckets of checkees (``buckets``, by default four per shuffle
-    partition), so each Python call replays many checkees and the per-call cost
-    is paid per bucket, not per peer.
+    grader events), so each checkee's commands are gathered in one row, beside that
+    peer's task states, and replayed there.  Such a row never holds more than one peer,
+    and different peers run in parallel.
     """
     parents = tasks.select(F.col("title").alias("task"), "parent_task")
-    cmds = (
+    command = F.struct("seq", "checker", "task", "state", "at", "parent_task", "as_of")
+    by_checkee = (
         commands.join(parents, "task", "left")
         .withColumn("as_of", F.lit(as_of).cast("date"))
         .withColumn("at", moment(F.col("as_of"), F.col("time")))
-        .select("seq", "checkee", "checker", "task", "state", "at", "parent_task", "as_of")
+        .groupBy("checkee")
+        .agg(F.collect_list(command).alias("commands"))
     )
     peers = commands.select(F.col("checkee").alias("peer")).distinct()
     relevant = checks.join(peers, "peer", "left_semi")
-    states = peer_task_state(relevant, p2p, verter).select(
-        "peer", "task", "check_id", "date", "rev_time", "rev_id", "rev_state", "grader_state"
-    )
-    if buckets is None:
-        buckets = 4 * int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def bucket(name: str):
-        return F.pmod(F.hash(F.col(name)), F.lit(buckets))
-
-    return (
-        cmds.withColumn("__bucket", bucket("checkee"))
-        .groupBy("__bucket")
-        .cogroup(states.withColumn("__bucket", bucket("peer")).groupBy("__bucket"))
-        .applyInPandas(_replay_commands, REPLAY_SCHEMA)
-    )
+    state = F.struct("task", "check_id", "date", "rev_time", "rev_id", "rev_state", "grader_state")
+    states = peer_task_state(relevant, p2p, verter).groupBy(F.col("peer").alias("checkee")).agg(F.collect_list(state).alias("states"))
+    return by_checkee.join(states, "checkee", "left").mapInArrow(_replay_batches, REPLAY_SCHEMA)
 
 
 def apply_review_commands(log: AppendLog, commands: DataFrame, as_of: dt.date, batch_id: int | str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming derived state: ledger rows, balances, review status, completion, visit records and ingest.
 
-Aggregations run in update mode and each micro-batch's changed rows are merged
-into a keyed state table (only the changed keys' rows are written), so a dashboard reads a current table without the job rewriting
+Aggregations run in update mode and each micro-batch's changed rows are put into a
+keyed state table, so a dashboard reads a current table without the job rewriting
 everything per batch.  Appends go through the Parquet file sink.
 """
 
@@ -58,11 +58,7 @@ def start_peer_balances(ledger_stream: DataFrame, table: KeyedStateTable, checkp
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("peer", "points_change")
-        table.merge(
-            lambda stored: stored.join(changed, "peer", "left_anti").unionByName(changed),
-            changed.select("peer"),
-        )
+        table.put(batch.select("peer", "points_change"))
 
     return for_each_batch(balances, merge, checkpoint)
 
@@ -85,10 +81,7 @@ def start_review_status(p2p_stream: DataFrame, table: KeyedStateTable, checkpoin
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("check_id", F.col("latest.state").alias("review_state"), F.lit(None).cast("string").alias("grader_state"))
-        table.merge(
-            lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
-            changed.select("check_id"),
-        )
+        table.put(changed)
 
     return for_each_batch(latest, merge, checkpoint)
 
@@ -118,10 +111,7 @@ def start_check_completion(
         changed = batch.select(
             "check_id", F.col("review.state").alias("review_state"), F.col("grader.state").alias("grader_state")
         )
-        table.merge(
-            lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
-            changed.select("check_id"),
-        )
+        table.put(changed)
 
     return for_each_batch(latest, merge, checkpoint)
 
@@ -173,10 +163,7 @@ def start_attempt_status(
             F.to_date("first_review").alias("check_date"),
             "award.xp_amount",
         )
-        table.merge(
-            lambda stored: stored.join(changed, "check_id", "left_anti").unionByName(changed),
-            changed.select("check_id"),
-        )
+        table.put(changed)
 
     return for_each_batch(facts, merge, checkpoint)
 

@@ -1,5 +1,8 @@
 """Incremental state tables: merges equal a rebuild, write what they touch, and outlive a session's settings."""
 
+import shutil
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from peerlytics.plans import incremental, state
@@ -19,10 +22,10 @@ def test_review_state_merges_equal_rebuild_and_write_what_they_touch(spark, odd)
     got = rows_of(table.read().select("check_id", "state"))
     assert got == rows_of(state.latest_review_status(p2p))
 
-    generation, before = table._versions()
+    before = table.versions()
     one = p2p.where(F.col("check_id") == F.lit(5))
     incremental.upsert_event_state(table, one)
-    assert table._versions() == (generation, before | {max(before) + 1: 1})
+    assert table.versions() == before | {max(before) + 1: 1}
 
 
 def test_a_table_opened_under_other_settings_keeps_its_rows(spark, odd):
@@ -37,15 +40,42 @@ def test_a_table_opened_under_other_settings_keeps_its_rows(spark, odd):
     assert rows_of(table.read()) == before
 
 
-def test_many_merges_end_in_a_new_generation(spark):
-    path = f"{new_run_folder(spark, 'test-generations')}/state"
+def test_many_merges_end_in_one_version(spark):
+    path = f"{new_run_folder(spark, 'test-versions')}/state"
     table = incremental.KeyedStateTable(spark, path, ["k"], "k long, v long")
     assert table.read().count() == 0
     for v in range(4):
         rows = spark.createDataFrame([(v, v), (0, 10 * v)][: 1 + (v > 0)], "k long, v long")
         table.merge(lambda stored, rows=rows: rows, rows.select("k"))
     assert rows_of(table.read()) == rows_of(spark.createDataFrame([(0, 30), (1, 1), (2, 2), (3, 3)], "k long, v long"))
-    assert table._versions()[0] > 0
+    assert len(table.versions()) < 4
+
+
+def test_a_merge_that_dies_leaves_the_table_as_it_was(spark):
+    path = f"{new_run_folder(spark, 'test-crash')}/state"
+    table = incremental.KeyedStateTable(spark, path, ["k"], "k long, v long")
+    table.replace_all(spark.range(1000).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v")))
+    before = rows_of(table.read())
+    (version,) = table.versions()
+    # What a crash leaves: some files of the next version, and a manifest that was never moved into place.
+    half = table.read().where("k < 250").withColumn("version", F.lit(version + 1).cast("long"))
+    half.write.parquet(table._folder(version + 1))
+    half.write.parquet(f"{path}/manifests/slot={version + 1}/_temporary/0")
+    assert rows_of(table.read()) == before
+    table.merge(lambda stored: stored.withColumn("v", F.col("v") + 1), spark.createDataFrame([(3,), (5000,)], "k long"))
+    assert rows_of(table.read()) == before - Counter([(3, 1)]) + Counter([(3, 2)])
+
+
+def test_old_versions_are_no_longer_opened(spark, tmp_path):
+    table = incremental.KeyedStateTable(spark, f"{tmp_path}/state", ["k"], "k long, v long")
+    for v in range(12):
+        table.put(spark.createDataFrame([(k, v) for k in range(3)], "k long, v long"))
+    current = table.versions()
+    for folder in (tmp_path / "state" / "rows").iterdir():
+        if int(folder.name.split("-")[1]) not in current:
+            shutil.rmtree(folder)  # made by this test
+    assert rows_of(table.read()) == Counter([(k, 11) for k in range(3)])
+    assert len(list((tmp_path / "state" / "manifests").iterdir())) == incremental.MANIFESTS
 
 
 def test_task_completion_merges_equal_rebuild(spark, odd):
