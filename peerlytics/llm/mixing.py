@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlytics.llm.columns import free_name
 from peerlytics.llm.numbering import numbered
 
 BLOCK = 16
@@ -101,7 +102,12 @@ def in_mixed_order(documents: DataFrame, weights: Mapping[str, int], block: int
     """All documents, sorted so that files written from the result hold the mix in their order.
 
     Reading such files again may give their rows in another order. With `places`, the columns `slot`
-    and `place` come last, and sorting by them brings the mix back.
+    and `place` come last, in place of columns of these names, and sorting by them brings the mix back.
     """
-    order = mixed(documents, weights, block).select("doc_id", "slot", "place")
-    return documents.join(order, "doc_id").orderBy("slot", "place").select(*documents.columns, *(PLACES if places else ()))
+    names = [free_name(documents, k) for k in PLACES]
+    order = mixed(documents, weights, block).select("doc_id", *(F.col(k).alias(name) for k, name in zip(PLACES, names)))
+    ordered = documents.join(order, "doc_id").orderBy(*names)
+    if not places:
+        return ordered.select(*documents.columns)
+    kept = [c for c in documents.columns if c.lower() not in PLACES]
+    return ordered.select(*kept, *(F.col(name).alias(k) for k, name in zip(PLACES, names)))

@@ -6,7 +6,7 @@ Two documents are linked if their sets of distinct word shingles have a Jaccard
 1. Every document gets 128 minhashes. Documents with equal sets are one node from here on.
 2. In each of 16 trees the nodes are sorted by their own order of eight minhashes. Neighbours in
    that order that share a prefix, and whose sketches look similar enough, are joined. A region
-   of the order that holds very many nodes is entered by a longer prefix.
+   of the order that holds very many nodes is cut further, in six ways at once.
 3. Each cluster of joined nodes is settled exactly: its full shingle sets meet in one place, and
    every pair is decided there by matrix products. A cluster too large for one task is cut into
    blocks, and each pair of blocks is a task of its own.
@@ -27,8 +27,7 @@ from peerlytics.session import materialize
 
 TREES, LEVELS = 16, 8
 HASHES = TREES * LEVELS
-SHALLOW, DEEP = 3, 6
-DENSE_REGION = 50_000
+DENSE_REGION, WAYS = 50_000, 6
 NEIGHBOURS = 3
 BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 1_500
@@ -44,7 +43,8 @@ def near_duplicates(
     Words are compared with A-Z in lower case. A text of fewer than `size` words is one shingle; a
     text that is null or has no words has none and is linked with nothing. Ids must be unique and
     are never null; other columns aren't looked at. Without documents the result is empty. A pair
-    just at the threshold is missed by all trees with a chance of about one in 100,000.
+    just at the threshold shares no prefix in any tree with a chance of about one in 100,000, or one in
+    30,000 if all its regions are crowded.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = materialize(texts.mapInArrow(_signer(size), _SIGNED))
@@ -136,15 +136,25 @@ def _neighbours(nodes: DataFrame, threshold: float) -> DataFrame:
             t.alias("tree"), F.element_at("labels", 2 * t + 1).alias("high"), F.element_at("labels", 2 * t + 2).alias("low")
         ))).alias("at"),
     ).select("doc_id", "sketch", "at.*")
-    shallow = F.shiftrightunsigned("high", 16 * (4 - SHALLOW))
-    trees = trees.withColumn("region", shallow)
-    dense = trees.groupBy("tree", "region").count().where(F.col("count") > DENSE_REGION).select(
-        "tree", "region", F.lit(True).alias("dense")
+    first_three = lambda label: F.shiftrightunsigned(label, 16)
+    trees = trees.withColumn("region", first_three("high"))
+    crowded = trees.groupBy("tree", "region").count().where(F.col("count") > DENSE_REGION).select("tree", "region")
+    # A crowded region is cut by three more hashes. One choice of these would part too many similar nodes, so it
+    # is cut and ordered in several ways, each by the second half of another tree's hashes.
+    other = lambda way: (F.col("tree") + way) % TREES
+    ways = F.transform(F.sequence(F.lit(0), F.lit(WAYS - 1)), lambda w: F.struct(
+        (F.col("tree") + TREES * (w + 1)).alias("tree"),
+        F.element_at("labels", 2 * other(w) + 2).alias("high"), F.element_at("labels", 2 * other(w) + 1).alias("low"),
+    ))
+    recut = (
+        trees.join(crowded, ["tree", "region"], "left_semi")
+        .join(nodes.select("doc_id", "labels"), "doc_id")
+        .select("doc_id", "sketch", "region", F.explode(ways).alias("way"))
+        .select("doc_id", "sketch", "way.*", F.xxhash64("region", first_three("way.high")).alias("region"))
     )
-    deep = F.xxhash64("high", F.shiftrightunsigned("low", 16 * (8 - DEEP)))
     ordered = (
-        trees.join(dense, ["tree", "region"], "left")
-        .withColumn("region", F.when(F.col("dense"), deep).otherwise(F.col("region")))
+        trees.join(crowded, ["tree", "region"], "left_anti")
+        .unionByName(recut)
         .repartition("tree", "region")
         .sortWithinPartitions("tree", "region", "high", "low", "doc_id")
         .select("doc_id", "tree", "region", "sketch")

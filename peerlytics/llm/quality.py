@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from peerlytics.llm.columns import free_name
 from peerlytics.llm.words import mix, slices, span_hashes, text_bytes
 
 VECTORS, WIDTH, WINDOW, ENTRIES = 1 << 14, 32, 2, 2
@@ -239,4 +240,5 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score `threshold` or more, all columns as they are."""
-    return with_scores(documents, labels, "_quality").where(F.col("_quality") >= threshold).drop("_quality")
+    score = free_name(documents, "score")
+    return with_scores(documents, labels, score).where(F.col(score) >= threshold).drop(score)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlytics.llm.columns import free_name
 from peerlytics.llm.numbering import numbered
 
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
@@ -21,7 +22,7 @@ NINE_SHARDS: Tree = {**EIGHT_SHARDS, "region-c": {"rack-a": {8: 1.0}}}
 
 
 def with_shard(rows: DataFrame, key: str, tree: Tree, out: str = "shard") -> DataFrame:
-    """`rows` with the shard of each row's `key` in column `out`.
+    """`rows` with the shard of each row's `key` in column `out`, which takes the place of one of that name.
 
     At each level every child draws an exponential number from a hash of the key and its own name,
     divided by its weight (the sum of the weights below it); the smallest draw wins. If a child's
@@ -30,15 +31,16 @@ def with_shard(rows: DataFrame, key: str, tree: Tree, out: str = "shard") -> Dat
     """
     weight = lambda node: sum(map(weight, node.values())) if isinstance(node, Mapping) else float(node)
     regions = {name: weight(racks) for name, racks in tree.items()}
-    chosen = rows.withColumn("_region", _draw(key, "", regions))
-    racks = [(F.col("_region") == r, _draw(key, r, {x: weight(s) for x, s in below.items()})) for r, below in tree.items()]
-    chosen = chosen.withColumn("_rack", _first_true(racks))
+    region, rack = free_name(rows, "region"), free_name(rows, "rack")
+    chosen = rows.withColumn(region, _draw(key, "", regions))
+    racks = [(F.col(region) == r, _draw(key, r, {x: weight(s) for x, s in below.items()})) for r, below in tree.items()]
+    chosen = chosen.withColumn(rack, _first_true(racks))
     shards = [
-        ((F.col("_region") == r) & (F.col("_rack") == x), _draw(key, f"{r}/{x}", s))
+        ((F.col(region) == r) & (F.col(rack) == x), _draw(key, f"{r}/{x}", s))
         for r, below in tree.items()
         for x, s in below.items()
     ]
-    return chosen.withColumn(out, _first_true(shards).cast("int")).drop("_region", "_rack")
+    return chosen.withColumn(out, _first_true(shards).cast("int")).drop(region, rack)
 
 
 def _draw(key: str, above: str, children: Mapping) -> Column:
@@ -57,7 +59,8 @@ def sharded(documents: DataFrame, tree: Tree = EIGHT_SHARDS, grown: Tree = NINE_
     """One row per document: size and checksum of its text, its shard and place there, and its shard in `grown`.
 
     `size` is the text's UTF-8 bytes and 1 more; a null text has none and the checksum of an empty
-    one. `slot` counts from 0 without gaps in each shard. Documents with equal ids share a shard.
+    one. `slot` counts from 0 without gaps in each shard. Documents with equal ids share a shard. Texts may
+    have any length, other columns aren't looked at, and an empty table gives an empty one.
     """
     sized = documents.select(
         "doc_id",
@@ -71,6 +74,11 @@ def sharded(documents: DataFrame, tree: Tree = EIGHT_SHARDS, grown: Tree = NINE_
     )
 
 
-def write_shards(documents: DataFrame, path: str, tree: Tree = EIGHT_SHARDS) -> None:
-    """Writes all columns of the documents as Parquet, in one folder for each shard."""
-    with_shard(documents, "doc_id", tree).write.partitionBy("shard").parquet(path)
+def write_shards(documents: DataFrame, path: str, tree: Tree = EIGHT_SHARDS) -> str:
+    """Writes all columns of the documents as Parquet, in one folder for each shard.
+
+    Returns the name of the folders' column: `shard`, or one like it if the documents have such a column.
+    """
+    shard = free_name(documents, "shard")
+    with_shard(documents, "doc_id", tree, shard).write.partitionBy(shard).parquet(path)
+    return shard

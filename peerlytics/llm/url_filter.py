@@ -19,6 +19,7 @@ RULES = (
 )
 TRAINING_URLS = 20_000
 SMOOTHING = 20.0
+FOLDS = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _KEYS = ("top_level", "domain", "section")
 _NUMBERS = ("url_length", "depth", "digit_ratio", "entropy", "parameters")
@@ -30,7 +31,9 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     The host is what follows the first `://` up to `/`, `?`, `#` or the end, with A-Z in lower
     case; the path goes on up to `?`, `#` or the end. A URL that is null or has no `://` has neither.
     The trees learn from about `training_urls` of the pages that a rule fits, picked by hash. If
-    rules label no page, or all alike, the other pages get that one verdict (allow, if none).
+    rules label no page, or all alike, the other pages get that one verdict (allow, if none). Repeated
+    rows are all returned, URLs may have any length, other columns aren't looked at, and an empty table
+    gives an empty one.
     """
     parts = with_rule(with_parts(pages.select("page_id", "url")), rules)
     features = with_features(parts)
@@ -84,18 +87,27 @@ def with_features(parts: DataFrame) -> DataFrame:
 
 
 def _learned(sample: DataFrame, features: DataFrame) -> DataFrame:
-    """`features` with `learned`, the verdict of trees trained on `sample` (bounded, so its statistics are, too)."""
+    """`features` with `learned`, the verdict of trees trained on `sample` (bounded, so its statistics are, too).
+
+    A URL's own label must not be among the numbers that the trees learn it from. So the sample is cut
+    into folds, and each fold sees the statistics of the others, as if its URLs were new.
+    """
     mean = sample.agg(F.avg("label")).first()[0]
-    statistics = {
-        k: sample.groupBy(k).agg(((F.sum("label") + SMOOTHING * mean) / (F.count("label") + SMOOTHING)).alias(f"{k}_blocked"))
-        for k in _KEYS
-    }
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS)))
+    blocked = lambda labels, rows: (labels + SMOOTHING * mean) / (rows + SMOOTHING)
 
-    def assembled(rows: DataFrame) -> DataFrame:
+    def assembled(rows: DataFrame, by_fold: bool) -> DataFrame:
         for k in _KEYS:
-            rows = rows.join(F.broadcast(statistics[k]), k, "left").fillna({f"{k}_blocked": mean})
+            counts = sample.groupBy(k, "fold").agg(F.sum("label").alias("labels"), F.count("label").alias("rows"))
+            whole = counts.groupBy(k).agg(F.sum("labels").alias("all_labels"), F.sum("rows").alias("all_rows"))
+            if by_fold:
+                others = blocked(F.col("all_labels") - F.col("labels"), F.col("all_rows") - F.col("rows"))
+                statistics, on = counts.join(whole, k).select(k, "fold", others.alias(f"{k}_blocked")), [k, "fold"]
+            else:
+                statistics, on = whole.select(k, blocked(F.col("all_labels"), F.col("all_rows")).alias(f"{k}_blocked")), [k]
+            rows = rows.join(F.broadcast(statistics), on, "left").fillna({f"{k}_blocked": mean})
         return VectorAssembler(inputCols=[*_NUMBERS, *(f"{k}_blocked" for k in _KEYS)], outputCol="features").transform(rows)
 
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(assembled(sample).select("features", "label"))
-    scored = trees.transform(assembled(features))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(assembled(sample, True).select("features", "label"))
+    scored = trees.transform(assembled(features, False))
     return scored.withColumn("learned", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
