@@ -87,6 +87,22 @@ def carry(
     return restore(result)
 
 
+def highest_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *, width: int = ORDER_BUCKET_WIDTH
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of all earlier rows within ``keys`` (never NULL), or NULL for the first row.
+
+    Split into ranges of ``order`` like :func:`carry`.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    base = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    inner = base.withColumn(_INNER, F.max(value).over(Window.partitionBy(*keys, _BUCKET).orderBy(order).rowsBetween(*earlier)))
+    borders = base.groupBy(*keys, _BUCKET).agg(F.max(value).alias(_VALUE)).select(
+        *keys, _BUCKET, F.max(_VALUE).over(Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(*earlier)).alias(_OUTER)
+    )
+    return inner.join(borders, [*keys, _BUCKET]).withColumn(out, F.greatest(_INNER, _OUTER)).drop(_BUCKET, _INNER, _OUTER)
+
+
 _FILLERS = {
     "string": "",
     "bigint": 0,
