@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics import sql_surface
-from peerlytics.plans import community, constraints, deliveries, guards, occupancy, repairs, reports, state, summaries, writes
+from peerlytics.plans import community, constraints, deliveries, guards, occupancy, progress, repairs, reports, state, summaries, writes
 from peerlytics.session import new_run_folder
 from peerlytics.sources import csv
 from peerlytics.sources.store import AppendLog
@@ -33,6 +33,7 @@ STREAK_N = 3
 EARLY_TIME = "09:00:00"
 EARLY_N = 50
 LONG_STAY_DAY = dt.date(2024, 10, 12)
+MIN_SHARE = 0.02
 PERIODS = (
     (dt.date(2023, 9, 1), dt.date(2025, 8, 31)),
     (dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
@@ -321,6 +322,16 @@ def task_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.task_ancestry(ds.checks, ds.tasks, ds.p2p, ds.verter)
 
 
+def task_paths(spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return progress.task_paths(ds.checks, ds.p2p, ds.verter, min_share)
+
+
+def completion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = read_dataset(spark, data_dir)
+    return progress.completion_history(ds.checks, ds.p2p, ds.verter)
+
+
 def peer_profile(
     spark: SparkSession, data_dir: str, block: str = BLOCK, t: str = EARLY_TIME, n: int = EARLY_N
 ) -> DataFrame:
@@ -336,6 +347,16 @@ def refill_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.refill(log, exports, batch_id=1)[1]
 
 
+def repair_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the raw exports and refill the ten tables from them; returns every corrected value.
+
+    Rows that are still refused are stored with their reason, as after a plain refill.
+    """
+    exports, corrected = repairs.repaired(read_dataset(spark, data_dir))
+    deliveries.refill(AppendLog(spark, new_run_folder(spark, "repair_dataset"), exports), exports, batch_id=1)
+    return corrected
+
+
 def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest existing name or title for each one that is referred to but does not exist."""
     return repairs.orphan_repairs(read_dataset(spark, data_dir))
