@@ -37,9 +37,13 @@ class KeyedStateTable:
     the newest counts, and the oldest of the last few makes room for the next.  Nothing depends on the
     session's settings, so any session can open a table.  Merges must come one at a time.  Versions no
     longer named are left for readers still at work; they may be removed once there are none.
+
+    Keys can end: a newest row for which the SQL condition ``live`` is false is never read, and goes
+    when all rows are written anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, live: str = "true"):
+        self.live = live
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -66,10 +70,10 @@ class KeyedStateTable:
         if not versions:
             return empty
         stored = self.spark.read.schema(f"{self.schema}, {VERSION} long").parquet(*map(self._folder, versions))
-        if len(versions) == 1:
-            return stored.select(*empty.columns)
-        values = {c: c for c in empty.columns if c not in self.keys}
-        return latest_by(stored, self.keys, [VERSION], values).select(*empty.columns)
+        if len(versions) > 1:
+            values = {c: c for c in empty.columns if c not in self.keys}
+            stored = latest_by(stored, self.keys, [VERSION], values)
+        return stored.select(*empty.columns).where(self.live)
 
     def read(self) -> DataFrame:
         return self._rows(self.versions())

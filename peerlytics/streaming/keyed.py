@@ -28,6 +28,8 @@ from peerlytics.functions.columns import is_label
 from peerlytics.operators.latest import latest_by
 from peerlytics.plans.guards import guard_event_sequence, guard_presence_sequence
 from peerlytics.plans.incremental import KeyedStateTable
+from peerlytics.plans.state import visits
+from peerlytics.schema import ENTRY
 from peerlytics.streaming.runner import for_each_batch
 
 BATCH = "batch_id"
@@ -156,89 +158,63 @@ def keyed_rule_decisions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/decisions").drop(BATCH)
 
 
-class VisitRule(_KeyedRule):
-    """Pairs entries with the peer's next exit as events arrive.
+def start_visits(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Pair entries with the peer's next exit as events arrive; records go to ``<root>/decisions``.
 
-    State per peer: the last id seen and the entries still waiting for an exit.
-    A micro-batch's decisions are 'entry' records for new entries and 'exit'
-    records (entry id, entry day, exit id, duration) for every entry the batch
-    closes, old or new.
+    A micro-batch's records are an 'entry' for each new entry, an 'exit' (entry id, entry day, exit id,
+    duration) for each entry that it closes, old or new, and the last id 'seen' of each peer.  State is
+    that last id per peer, and one row for each entry still waiting, however many a badge has.
     """
-
-    key = "peer"
-    schema = (
-        "peer string, last_id bigint, open array<struct<id: bigint, date: date, time: string>>, "
-        "closed array<bigint>"
+    spark = stream.sparkSession
+    peers = KeyedStateTable(spark, f"{root}/state", ["peer"], "peer string, last_id bigint")
+    waiting = KeyedStateTable(
+        spark, f"{root}/waiting", ["peer", "id"], "peer string, id bigint, date date, time string, closed boolean", live="NOT closed"
     )
+    decisions = f"{root}/decisions"
 
-    def judge(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        from peerlytics.plans.state import visits
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decided = _written(spark, decisions, batch_id)
+        if decided is None:
+            _write(_visit_decisions(batch, peers.read(), waiting.read()), decisions, batch_id)
+            decided = _written(spark, decisions, batch_id)
+            if decided is None:
+                return
+        entries = decided.where("kind = 'entry'").select("peer", "id", "date", "time")
+        exits = decided.where("kind = 'exit'").select("peer", "id")
+        opened = entries.join(exits, ["peer", "id"], "left_anti").withColumn("closed", F.lit(False))
+        closed = exits.join(entries, ["peer", "id"], "left_anti").withColumn("closed", F.lit(True))
+        waiting.put(opened.unionByName(closed, allowMissingColumns=True))
+        peers.put(decided.where("kind = 'seen'").select("peer", F.col("id").alias("last_id")))
 
-        known = state.select("peer", "last_id")
-        fresh = (
-            batch.select("id", "peer", "date", "time", "state")
-            .distinct()
-            .join(known, "peer", "left")
-            .where(F.col("last_id").isNull() | (F.col("id") > F.col("last_id")))
-            .select("id", "peer", "date", "time", "state", F.lit(True).alias("is_new"))
-        )
-        waiting = state.select("peer", F.explode("open").alias("e")).select(
-            F.col("e.id").alias("id"), "peer", F.col("e.date").alias("date"), F.col("e.time").alias("time"),
-            F.lit(1).alias("state"), F.lit(False).alias("is_new"),
-        )
-        events = fresh.unionByName(waiting)
-        paired = visits(events.drop("is_new")).join(events.select("id", "is_new"), "id")
-        entries = paired.where("is_new").select(
-            F.lit("entry").alias("kind"), "id", "peer", "date", "time",
-            F.lit(None).cast("bigint").alias("exit_id"), F.lit(None).cast("bigint").alias("duration_us"),
-        )
-        exits = paired.where(F.col("exit_id").isNotNull()).select(
-            F.lit("exit").alias("kind"), "id", "peer", "date", F.lit(None).cast("string").alias("time"),
-            "exit_id", "duration_us",
-        )
-        seen = fresh.groupBy("peer").agg(F.max("id").alias("last_id")).select(
-            F.lit("seen").alias("kind"), F.col("last_id").alias("id"), "peer",
-            F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("time"),
-            F.lit(None).cast("bigint").alias("exit_id"), F.lit(None).cast("bigint").alias("duration_us"),
-        )
-        return entries.unionByName(exits).unionByName(seen)
+    return for_each_batch(stream, handle, checkpoint, mode="append", available_now=available_now)
 
-    def advance(self, decided: DataFrame) -> DataFrame:
-        # Only entries still open are added, and only entries opened by earlier
-        # batches are listed as closed, so the lists stay as short as the open set.
-        entries = decided.where(F.col("kind") == "entry").select("peer", "id", "date", "time")
-        exits = decided.where(F.col("kind") == "exit").select("peer", "id")
-        opened = (
-            entries.join(exits, ["peer", "id"], "left_anti")
-            .groupBy("peer")
-            .agg(F.collect_list(F.struct("id", "date", "time")).alias("open"))
-        )
-        closed = (
-            exits.join(entries.select("peer", "id"), ["peer", "id"], "left_anti")
-            .groupBy("peer")
-            .agg(F.collect_list("id").alias("closed"))
-        )
-        seen = decided.where(F.col("kind") == "seen").select("peer", F.col("id").alias("last_id"))
-        empty_open = F.array().cast("array<struct<id: bigint, date: date, time: string>>")
-        return (
-            seen.join(opened, "peer", "left")
-            .join(closed, "peer", "left")
-            .select(
-                "peer",
-                "last_id",
-                F.coalesce("open", empty_open).alias("open"),
-                F.coalesce("closed", F.array().cast("array<bigint>")).alias("closed"),
-            )
-        )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("peer").agg(
-            F.max("last_id").alias("last_id"),
-            F.array_distinct(F.flatten(F.collect_list("open"))).alias("open"),
-            F.array_distinct(F.flatten(F.collect_list("closed"))).alias("closed"),
-        )
-        still_open = F.filter("open", lambda e: ~F.array_contains(F.col("closed"), e["id"]))
-        return merged.select("peer", "last_id", still_open.alias("open"), F.array().cast("array<bigint>").alias("closed"))
+def _visit_decisions(batch: DataFrame, known: DataFrame, waiting: DataFrame) -> DataFrame:
+    touched = batch.select("peer").distinct()
+    fresh = (
+        batch.select("id", "peer", "date", "time", "state")
+        .distinct()
+        .join(known, "peer", "left")
+        .where(F.col("last_id").isNull() | (F.col("id") > F.col("last_id")))
+        .select("id", "peer", "date", "time", "state", F.lit(True).alias("is_new"))
+    )
+    earlier = waiting.join(touched, "peer", "left_semi").select(
+        "id", "peer", "date", "time", F.lit(ENTRY).alias("state"), F.lit(False).alias("is_new")
+    )
+    events = fresh.unionByName(earlier)
+    paired = visits(events.drop("is_new")).join(events.select("id", "is_new"), "id")
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    entries = paired.where("is_new").select(
+        F.lit("entry").alias("kind"), "id", "peer", "date", "time", no_number.alias("exit_id"), no_number.alias("duration_us")
+    )
+    exits = paired.where(F.col("exit_id").isNotNull()).select(
+        F.lit("exit").alias("kind"), "id", "peer", "date", no_text.alias("time"), "exit_id", "duration_us"
+    )
+    seen = fresh.groupBy("peer").agg(F.max("id").alias("id")).select(
+        F.lit("seen").alias("kind"), "id", "peer", F.lit(None).cast("date").alias("date"), no_text.alias("time"),
+        no_number.alias("exit_id"), no_number.alias("duration_us"),
+    )
+    return entries.unionByName(exits).unionByName(seen)
 
 
 def visit_records(spark: SparkSession, root: str) -> DataFrame:

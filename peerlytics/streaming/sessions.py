@@ -30,7 +30,7 @@ def _tables(spark: SparkSession, root: str) -> tuple[KeyedStateTable, KeyedState
     state = f"peer string, last_id long, high long, recent array<struct<{_SECOND}>>, begins array<long>"
     return (
         KeyedStateTable(spark, f"{root}/state", ["peer"], state),
-        KeyedStateTable(spark, f"{root}/sessions", ["peer", "begin"], "peer string, begin long, end long, events long"),
+        KeyedStateTable(spark, f"{root}/sessions", ["peer", "begin"], "peer string, begin long, end long, events long", live="events > 0"),
     )
 
 
@@ -116,7 +116,7 @@ def _remembered(peers: DataFrame, seconds: DataFrame, allowed: int) -> DataFrame
 
 def campus_sessions(spark: SparkSession, root: str) -> DataFrame:
     """(peer, session_start, session_end, events) of every session so far."""
-    found = _tables(spark, root)[1].read().where("events > 0")
+    found = _tables(spark, root)[1].read()
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     moment = lambda second: epoch + F.make_dt_interval(secs=F.col(second))
     return found.select("peer", moment("begin").alias("session_start"), moment("end").alias("session_end"), "events")

@@ -90,3 +90,13 @@ def test_task_completion_merges_equal_rebuild(spark, odd):
     assert rows_of(tables[3].read().select("peer", "task", "completed")) == rows_of(
         state.task_completion(ds.checks, ds.p2p, ds.verter)
     )
+
+
+def test_ended_keys_are_gone(spark):
+    table = incremental.KeyedStateTable(spark, f"{new_run_folder(spark, 'test-ended')}/state", ["k"], "k long, v long", live="v > 0")
+    table.put(spark.createDataFrame([(1, 5), (2, 6), (3, 0)], "k long, v long"))
+    table.put(spark.createDataFrame([(1, 0)], "k long, v long"))
+    assert rows_of(table.read()) == Counter([(2, 6)])
+    for v in (7, 8, 9):
+        table.put(spark.createDataFrame([(4, v)], "k long, v long"))
+    assert rows_of(table.read()) == Counter([(2, 6), (4, 9)]) and sum(table.versions().values()) < 5
