@@ -49,7 +49,9 @@ def campus_occupancy(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH)
         F.pmod("at", F.lit(SECONDS_PER_DAY)).cast("int").alias("second"),
         "change",
     )
-    edges = edges.groupBy("peer", "day", "second").agg(F.sum("change").alias("change"))
+    # Dealt out once: a badge's day then stays in one task for its sums, levels and openings.
+    known = edges.where("peer IS NOT NULL AND day IS NOT NULL").repartition("peer", "day")
+    edges = known.groupBy("peer", "day", "second").agg(F.sum("change").alias("change"))
     own = _levels(edges, ["peer"])
     present, was_present = F.col("level") > 0, F.col("level") > F.col("change")
     moves = materialize(

@@ -122,21 +122,17 @@ def visits(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> DataFra
     Output (id, peer, date, time, exit_id, duration_us); the exit and duration are
     NULL while no later exit exists.  Consecutive entries can share an exit.
     """
-    events = (
-        time_tracking.where(F.col("state").isin(ENTRY, EXIT))
-        .select("id", "peer", "date", "time", "state")
-        .distinct()
-        .withColumn("__at", moment_us(F.col("date"), F.col("time")))
-    )
-    exit_event = F.when(F.col("state") == EXIT, F.struct(F.col("id").alias("id"), F.col("__at").alias("at")))
-    paired = carry(events, ["peer"], "id", exit_event, "__exit", backward=True, width=width)
+    events = time_tracking.where(F.col("state").isin(ENTRY, EXIT)).select("id", "peer", "date", "time", "state")
+    at = moment_us(F.col("date"), F.col("time"))
+    exit_event = F.when(F.col("state") == EXIT, F.struct(F.col("id").alias("id"), at.alias("at")))
+    paired = carry(events, ["peer"], "id", exit_event, "__exit", backward=True, width=width, once=True)
     return paired.where(F.col("state") == ENTRY).select(
         "id",
         "peer",
         "date",
         "time",
         F.col("__exit.id").alias("exit_id"),
-        (F.col("__exit.at") - F.col("__at")).alias("duration_us"),
+        (F.col("__exit.at") - at).alias("duration_us"),
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 
@@ -52,3 +54,11 @@ def assert_same(df, folder: str, sql: str) -> int:
             f"missing {missing}; unexpected {extra}"
         )
     return sum(got.values())
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` deals rows out by a key."""
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        df.explain()
+    return plan.getvalue().count("Exchange hashpartitioning")
