@@ -52,8 +52,11 @@ def named_rows(ds: Dataset, secret: str) -> DataFrame:
 
 
 def write_pseudonymised(ds: Dataset, secret: str, copy: str, names: str) -> DataFrame:
-    """Write the copy's ten tables to the folder ``copy`` and the list of names to ``names``, apart from it; returns the list."""
+    """Write the copy's ten tables to the folder ``copy`` and the list of names to ``names``, apart from it; returns the list.
+
+    Files are compressed by Zstandard, which halves pseudonyms; Snappy leaves them as long as they are.
+    """
     for name, rows in pseudonymised(ds, secret).items():
-        rows.write.mode("overwrite").parquet(table_path(copy, name))
-    named_rows(ds, secret).write.mode("overwrite").parquet(names)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(table_path(copy, name))
+    named_rows(ds, secret).write.mode("overwrite").option("compression", "zstd").parquet(names)
     return ds.peers.sparkSession.read.parquet(names)

@@ -43,3 +43,10 @@ def test_reports_over_the_copy_equal_the_originals(spark, odd):
         for row, n in rows_of(getattr(jobs, report)(spark, odd)).items():
             hidden[tuple(plain_pseudonym(v) if i < columns else v for i, v in enumerate(row))] += n
         assert rows_of(getattr(jobs, report)(spark, f"{root}/copy")) == hidden
+
+
+def test_pseudonyms_are_stored_in_half_their_length(spark, tiny, tmp_path):
+    ds = read_dataset(spark, tiny)
+    peers = spark.range(50_000).select(F.col("id").cast("string").alias("nickname"), F.lit(None).cast("date").alias("birthday"))
+    write_pseudonymised(ds.replace(peers=peers), SECRET, str(tmp_path / "copy"), str(tmp_path / "names"))
+    assert sum(f.stat().st_size for f in (tmp_path / "copy/peers.parquet").glob("*.parquet")) < 45 * 50_000
