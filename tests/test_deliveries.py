@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 
 from peerlytics.plans.constraints import dataset_audit
-from peerlytics.plans.deliveries import append_delivery, refill
+from peerlytics.plans.deliveries import _judge, append_delivery, refill
 from peerlytics.schema import KEYS, LABELLED, REFERENCES, REQUIRED, SCHEMAS, STATES, TABLES
 from peerlytics.session import new_run_folder
 from peerlytics.sources.store import AppendLog
 from peerlytics.sources.tables import Dataset, read_dataset
+from tests.compare import shuffles
 
 
 def _refused_by_hand(ds):
@@ -93,3 +94,8 @@ def test_delivery_passes_constraints_and_insert_rules(spark, small):
         assert len(out) == sum(len({x[0] for x in r}) for r in rows.values())
         assert sorted(map(tuple, log.table("transferred_points").collect())) == [(1, "bo", "ann", 1), (2, "cy", "ann", 1)]
         assert log.table("checks").count() == 3
+
+
+def test_constraints_take_one_shuffle_of_the_rows(spark, odd):
+    ds = read_dataset(spark, odd)
+    assert shuffles(_judge("p2p", ds.p2p, ds, KEYS["p2p"])) == 1
