@@ -61,3 +61,10 @@ def test_equal_exports_and_odd_keys(spark):
     swapped = {"added": "removed", "removed": "added", "changed": "changed"}
     assert back == {k: swapped[c] for k, c in forth.items()}
     assert {r.change for r in table_changes(old.limit(0), old, "id").collect()} == {"added"}
+
+
+def test_a_value_that_moves_to_the_column_beside_it_is_a_change(spark):
+    schema = "id long, checking_peer string, checked_peer string"
+    old = spark.createDataFrame([(1, "ann", None), (2, "bob", None)], schema)
+    new = spark.createDataFrame([(1, None, "ann"), (2, "bob", None)], schema)
+    assert [tuple(r) for r in table_changes(old, new, "id").collect()] == [(1, "changed")]
