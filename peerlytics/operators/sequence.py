@@ -42,27 +42,25 @@ def carry(
     backward: bool = False,
     inclusive: bool = False,
     width: int = ORDER_BUCKET_WIDTH,
-    once: bool = False,
 ) -> DataFrame:
     """Add ``out``: the nearest non-NULL ``value`` before each row within ``keys``.
 
     Rows are ordered by ``order`` (unique within a key).  Forward looks at
     earlier rows, ``backward=True`` at later ones; ``inclusive`` lets a row see
     its own value.  ``out`` is NULL when no such row exists.  Key columns
-    may be NULL; NULL keys form a group of their own.  With ``once``, repeated rows
-    count once; they are found where the window needs them, without a shuffle of their own.
+    may be NULL; NULL keys form a group of their own.
     """
     df, keys, restore = _non_null_keys(df, list(keys))
-    base = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long"))
-    rows = base.repartition(*keys, _BUCKET).distinct() if once else base
-    base, rows = (x.withColumn(_VALUE, value) for x in (base, rows))
+    base = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long")).withColumn(
+        _VALUE, value
+    )
     direction = F.col(order).desc() if backward else F.col(order).asc()
     inner_frame = (
         Window.partitionBy(*keys, _BUCKET)
         .orderBy(direction)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    inner = rows.withColumn(_INNER, F.last(_VALUE, ignorenulls=True).over(inner_frame))
+    inner = base.withColumn(_INNER, F.last(_VALUE, ignorenulls=True).over(inner_frame))
 
     pick = F.min if backward else F.max
     edge = pick(F.when(F.col(_VALUE).isNotNull(), F.struct(F.col(order).alias("o"), F.col(_VALUE).alias("v"))))
