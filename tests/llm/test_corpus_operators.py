@@ -177,6 +177,24 @@ def test_language_model(documents, texts):
     assert language_model.cross_scored(documents.limit(0)).count() == 0
 
 
+def test_language_model_needs_little_room(documents, texts, monkeypatch, tmp_path):
+    """Counts of triples aren't kept, and a frequent word's tokens may go to several tasks without changing a score."""
+    used, materialize = [], language_model.materialize
+
+    def measured(df):
+        used.append(sum(f.stat().st_size for f in (tmp_path / "model").rglob("*") if f.is_file()))
+        return materialize(df)
+
+    whole = by_id(language_model.cross_scored(documents))
+    monkeypatch.setattr(language_model, "materialize", measured)
+    monkeypatch.setattr(language_model, "new_run_folder", lambda *_: f"file://{tmp_path}/model")
+    assert by_id(language_model.cross_scored(documents)).keys() == whole.keys()
+    assert max(used) < sum(len(t or "") for t in texts.values())
+    spread = by_id(language_model.cross_scored(documents, frequent=20))
+    for i, r in whole.items():
+        assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(r[2:], spread[i][2:]))
+
+
 def test_sources_stay_within_one_block_of_their_weights(spark):
     weights = {"a": 500, "b": 333, "": 166, "c": 1}
     rows = [(i, (["a"] * 5 + ["b"] * 3 + [None] * 2)[i % 10] if i % 400 else "c") for i in range(6_000)]
