@@ -5,7 +5,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
+from peerlytics.llm import collocations as module
 from peerlytics.llm.collocations import collocations
 from peerlytics.llm.tries import build
 
@@ -57,6 +59,25 @@ def test_collocations_equal_plain_counting(spark):
     assert collocations(table.limit(0)).count() == 0
 
 
+def test_batches_of_texts_and_counts_are_bounded(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    count = module._word_counts
+
+    def recorded(batches):
+        for batch in batches:
+            assert batch.num_rows <= 2000
+            yield from count(iter([batch]))
+
+    monkeypatch.setattr(module, "_word_counts", recorded)
+    table = spark.range(0, 5000, 1, 1).selectExpr("'en' AS lang", "'a b' AS text")
+    assert [tuple(r) for r in collocations(table).collect()] == [("en", 1, "a b", 5000, 5000, 5000, 10000, 2000)]
+    assert spark.conf.get(name) == before
+    ids = np.arange(200_000)
+    seen = list(module._rows(ids, pa.nulls(len(ids), pa.int64()), ids))
+    assert max(b.num_rows for b in seen) <= 1 << 16 and pa.Table.from_batches(seen).column("n").to_pylist() == ids.tolist()
+
+
 def test_tries_accept_their_phrases_only():
     rng = np.random.default_rng(0)
     for size, symbols in ((1, 5000), (2, 80), (3, 3000), (5, 4)):
