@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerlytics.functions.columns import SECONDS_PER_DAY, US_PER_SECOND, moment_us
 from peerlytics.operators.sequence import ORDER_BUCKET_WIDTH
 from peerlytics.plans.state import visits
-from peerlytics.session import materialize
+from peerlytics.session import busy_keys_split, materialize
 
 
 def _levels(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,7 +87,8 @@ def presence(time_tracking: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> DataF
     edge = lambda second, change: F.struct(second.cast("int").alias("second"), F.lit(change).alias("change"))
     first = F.greatest(F.col("start") - midnight, F.lit(0))
     last = F.least(F.col("end") - midnight, F.lit(SECONDS_PER_DAY))
-    edges = daily.select("peer", "number", F.inline(F.array(edge(first, 1), edge(last, -1))))
+    # Dealt out once, for the sums and the levels of a badge's day.
+    edges = daily.select("peer", "number", F.inline(F.array(edge(first, 1), edge(last, -1)))).repartition("peer", "number")
     edges = edges.groupBy("peer", "number", "second").agg(F.sum("change").alias("change"))
     order = Window.partitionBy("peer", "number").orderBy("second")
     level = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -107,8 +108,9 @@ def friends_on_campus(friends: DataFrame, time_tracking: DataFrame, width: int =
         F.least("peer1", "peer2").alias("peer1"), F.greatest("peer1", "peer2").alias("peer2")
     ).distinct()
     # Befriended peers alone are paired with their exits.
-    named = pairs.select(F.explode(F.array("peer1", "peer2")).alias("peer")).distinct()
-    spans = materialize(presence(time_tracking.join(named, "peer", "left_semi"), width))
+    named = materialize(pairs.select(F.explode(F.array("peer1", "peer2")).alias("peer")).distinct())
+    with busy_keys_split(time_tracking.sparkSession):
+        spans = materialize(presence(time_tracking.join(named, "peer", "left_semi"), width))
     side = lambda n: spans.select(F.col("peer").alias(f"peer{n}"), "day", F.col("since").alias(f"since{n}"), F.col("until").alias(f"until{n}"))
     shared = F.least("until1", "until2") - F.greatest("since1", "since2")
     return (
